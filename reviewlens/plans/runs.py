@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,7 @@ def review_analysis_run(
     output_dir: str,
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
+    report_threads: int = 4,
 ) -> RunResult:
     """The full course run over a review table.
 
@@ -111,10 +113,18 @@ def review_analysis_run(
     reviews = read_reviews(spark, reviews_path)
     written: dict[str, str] = {}
     with materialized_sample(reviews, fraction, seed) as sample:
-        for name, report in SAMPLE_REPORTS.items():
+        sample.count()  # fill the cache once before the reports read it concurrently
+
+        def write_report(name: str) -> None:
             target = f"{output_dir}/reports/{name}"
-            report(sample).write.parquet(target)
+            SAMPLE_REPORTS[name](sample).write.parquet(target)
             written[name] = target
+
+        # The reports are small, independent jobs; submitting them together
+        # lets the scheduler overlap their stages.
+        with ThreadPoolExecutor(max_workers=report_threads) as pool:
+            for done in [pool.submit(write_report, name) for name in SAMPLE_REPORTS]:
+                done.result()
         export = export_category_ratings(sample, f"{output_dir}/category_ratings")
         n_exported = export.count()
     log.info("exported %d category rows", n_exported)

@@ -2,8 +2,10 @@
 
 A Spark ML pipeline: headlines are split into Unicode words, hashed into a
 fixed-width term-count vector (no vocabulary to collect on the driver) and
-fed to a multinomial naive Bayes model, which trains in a single aggregation
-pass over the data.  A fifth of the distinct labelled reviews, chosen by a
+fed to a multinomial logistic regression.  Each training iteration is one
+distributed pass that aggregates a gradient of fixed size (classes times
+hash width), so the cost grows with the data but the driver's share does
+not.  Labels are the ratings shifted to 0-4, the class indices Spark ML uses.  A fifth of the distinct labelled reviews, chosen by a
 hash of the review ID (so the split does not depend on partitioning), is
 held out to measure accuracy against always predicting the most common
 training label.
@@ -15,7 +17,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 HOLDOUT_BUCKETS = 5
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
+MAX_ITER = 20
 
 
 @dataclass
@@ -45,11 +48,12 @@ def _pipeline() -> Pipeline:
                 toLowercase=True,
             ),
             HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES),
-            NaiveBayes(
+            LogisticRegression(
                 featuresCol="features",
                 labelCol="label",
-                modelType="multinomial",
-                smoothing=1.0,
+                family="multinomial",
+                maxIter=MAX_ITER,
+                regParam=0.001,
             ),
         ]
     )
@@ -69,7 +73,7 @@ def headline_rating_classifier(reviews: DataFrame, seed: int = 42) -> Classifier
         .persist()
     )
     labelled = headlines.where(F.col("star_rating").between(1, 5)).withColumn(
-        "label", F.col("star_rating").cast("double")
+        "label", (F.col("star_rating") - 1).cast("double")
     )
     held_out = F.pmod(F.xxhash64(F.lit(seed), F.col("review_id")), F.lit(HOLDOUT_BUCKETS)) == 0
     train = labelled.where(~held_out)
@@ -94,11 +98,11 @@ def headline_rating_classifier(reviews: DataFrame, seed: int = 42) -> Classifier
             n_train.alias("n_train"),
             "n_test",
             "accuracy",
-            majority.cast("int").alias("majority_label"),
+            (majority + 1).cast("int").alias("majority_label"),
             "baseline_accuracy",
         )
     )
     predictions = model.transform(headlines).select(
-        "review_id", F.col("prediction").cast("int").alias("predicted_rating")
+        "review_id", (F.col("prediction") + 1).cast("int").alias("predicted_rating")
     )
     return ClassifierResult(predictions=predictions, model=model, metrics=metrics)

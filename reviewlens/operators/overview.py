@@ -62,14 +62,19 @@ FROM product_reviews
 """
 
 
-def approx_review_overview(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_review_overview(reviews: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Exact row count with HyperLogLog estimates of distinct products and categories.
 
-    With ``rsd`` 0.01 the estimate's standard error is 1%, so a 5% miss is
-    a five-sigma event; small cardinalities are counted near exactly.
+    Uses Spark's DataSketches HLL aggregate: each task builds a compact
+    sketch (an object buffer, so the aggregate stays hash-based) and the
+    sketches are merged after a tiny shuffle.  With ``lg_config_k`` 16 the
+    relative standard error is about 0.4%, so a 5% miss is far outside the
+    estimate's spread; small cardinalities are counted exactly.
     """
     return reviews.agg(
         count_rows(),
-        F.approx_count_distinct("product_id", rsd).alias("n_products"),
-        F.approx_count_distinct("product_category", rsd).alias("n_categories"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k)).alias("n_products"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_category", lg_config_k)).alias(
+            "n_categories"
+        ),
     )

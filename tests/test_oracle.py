@@ -77,3 +77,23 @@ def test_ordered_reports_keep_their_order(spark, sf001, duck_sf001):
         got = [tuple(r) for r in job(spark, sf001).collect()]
         want = duck_sf001.execute(statement).fetchall()
         assert bag(got) == bag(want) and [r[0] for r in got] == [r[0] for r in want], job.__name__
+
+
+def test_fare_quantiles_ranks(spark, sf001):
+    import math
+
+    from reviewlens.sources.parquet import read_trips
+
+    trips_df = read_trips(spark, f"{sf001}/taxi_trips.parquet")
+    got = {r.passenger_count: r for r in trips.approx_fare_quantiles(trips_df).collect()}
+    groups: dict = {}
+    for r in trips_df.select("passenger_count", "fare_amount").collect():
+        groups.setdefault(r.passenger_count, []).append(r.fare_amount)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].n_trips == n
+        for q, v in ((0.5, got[key].p50), (0.9, got[key].p90), (0.99, got[key].p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n

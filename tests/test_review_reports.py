@@ -171,3 +171,49 @@ def test_profile_columns(edge):
     assert got[0] == (1, "review_id", "string", 7)
     assert got[7] == (8, "star_rating", "int", 5)
     assert [r[1] for r in got] == edge.columns
+
+
+def test_approx_overview_within_bounds(spark, sf001, empty):
+    from reviewlens.sources.parquet import read_reviews
+
+    reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
+    exact = overview.review_overview(reviews).first()
+    approx = overview.approx_review_overview(reviews).first()
+    assert approx.n_reviews == exact.n_reviews
+    for col in ("n_products", "n_categories"):
+        true, est = exact[col], approx[col]
+        assert abs(est - true) <= (1 if true < 20 else 0.05 * true), col
+    assert rows(overview.approx_review_overview(empty).collect()) == [(0, 0, 0)]
+
+
+def test_approx_vote_quantiles_ranks(spark, sf001):
+    import math
+
+    from reviewlens.sources.parquet import read_reviews
+
+    reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
+    got = {r.column: r for r in votes.approx_vote_quantiles(reviews).collect()}
+    for col in ("helpful_votes", "total_votes"):
+        values = sorted(r[0] for r in reviews.select(col).where(f"{col} IS NOT NULL").collect())
+        n = len(values)
+        row = got[col]
+        assert row.n_values == n and row.max == values[-1]
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (col, q)
+
+
+def test_approx_top_products_thresholds(spark, sf001):
+    from reviewlens.operators.products import approx_top_products
+    from reviewlens.sources.parquet import read_reviews
+
+    reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
+    n = reviews.count()
+    counts = {r.product_id: r["count"] for r in reviews.where("product_id IS NOT NULL").groupBy("product_id").count().collect()}
+    got = {r.product_id: r.est_reviews for r in approx_top_products(reviews).collect()}
+    for pid, c in counts.items():
+        if c >= 0.01 * n:
+            assert pid in got
+    for pid, est in got.items():
+        assert counts[pid] >= 0.005 * n and abs(est - counts[pid]) <= 0.005 * n

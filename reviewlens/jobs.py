@@ -22,6 +22,7 @@ from reviewlens.operators import (
     quality,
     ratings,
     sampling,
+    text,
     trips,
     votes,
 )
@@ -158,6 +159,31 @@ def daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.daily_review_counts(_reviews(spark, data_dir))
 
 
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories spelled more than one way, with each spelling."""
+    return quality.category_spelling_variants(_reviews(spark, data_dir))
+
+
+def invalid_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows whose text is not valid UTF-8, with the offending columns."""
+    return quality.invalid_text_rows(_reviews(spark, data_dir))
+
+
+def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean rating per category with the change from the previous month."""
+    return ratings.category_rating_trend(_reviews(spark, data_dir))
+
+
+def vine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, mean rating and helpfulness of Vine and non-Vine reviews."""
+    return ratings.vine_ratings(_reviews(spark, data_dir))
+
+
+def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body length in words per star rating, over whole review texts."""
+    return text.review_length_by_rating(_reviews(spark, data_dir))
+
+
 # Products.
 
 
@@ -171,6 +197,11 @@ def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_rating_summary(_reviews(spark, data_dir))
 
 
+def product_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products listed under more than one title."""
+    return products.product_title_variants(_reviews(spark, data_dir))
+
+
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding at least 1% of all reviews."""
     return products.approx_top_products(_reviews(spark, data_dir))

@@ -119,3 +119,35 @@ WHERE product_id IS NOT NULL
 GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM product_reviews)
 """
+
+
+def product_title_variants(reviews: DataFrame) -> DataFrame:
+    """Products listed under more than one title, with the titles and their review count.
+
+    Counting per (product, title) first bounds each product's title list by
+    its distinct titles, however many reviews the product has.
+    """
+    per_title = (
+        reviews.where(F.col("product_id").isNotNull() & F.col("product_title").isNotNull())
+        .groupBy("product_id", "product_title")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_title.groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_titles"),
+            F.sort_array(F.collect_list("product_title")).alias("titles"),
+            F.sum("n").alias("n_reviews"),
+        )
+        .where(F.col("n_titles") > 1)
+    )
+
+
+PRODUCT_TITLE_VARIANTS_DUCKDB = """
+WITH t AS (
+  SELECT decode(product_id) AS product_id, decode(product_title) AS title, count(*) AS n
+  FROM product_reviews WHERE product_id IS NOT NULL AND product_title IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_id, count(*) AS n_titles, list_sort(list(title)) AS titles, sum(n)::BIGINT AS n_reviews
+FROM t GROUP BY 1 HAVING count(*) > 1
+"""

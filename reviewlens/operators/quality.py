@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions import count_rows
 from reviewlens.sources.parquet import REVIEW_COLUMNS
 
 # First day of the review collection period.
@@ -26,3 +27,66 @@ def late_reviews(reviews: DataFrame, start: dt.date = COLLECTION_START) -> DataF
     """Review rows dated before the collection period; repeats stay repeated."""
     return reviews.where(F.col("review_date") < F.lit(start))
 
+
+
+# Review columns stored as text.
+TEXT_COLUMNS = (
+    "review_id",
+    "marketplace",
+    "product_id",
+    "product_title",
+    "product_category",
+    "vine",
+    "review_headline",
+    "review_body",
+)
+
+
+def category_spelling_variants(reviews: DataFrame) -> DataFrame:
+    """Categories spelled more than one way (case or surrounding spaces), with each spelling.
+
+    Rows are first counted per exact spelling, so the grouping by the
+    normalised name only sees one row per spelling; the spelling list of a
+    category is bounded by its distinct spellings, not by its rows.
+    """
+    per_spelling = (
+        reviews.where(F.col("product_category").isNotNull())
+        .groupBy("product_category")
+        .agg(count_rows())
+    )
+    return (
+        per_spelling.groupBy(F.lower(F.trim("product_category")).alias("category_key"))
+        .agg(
+            F.count(F.lit(1)).alias("n_spellings"),
+            F.sort_array(F.collect_list("product_category")).alias("spellings"),
+            F.sum("n_reviews").alias("n_reviews"),
+        )
+        .where(F.col("n_spellings") > 1)
+        .orderBy("category_key")
+    )
+
+
+CATEGORY_SPELLING_VARIANTS_DUCKDB = """
+WITH s AS (
+  SELECT decode(product_category) AS spelling, count(*) AS n
+  FROM product_reviews WHERE product_category IS NOT NULL GROUP BY 1
+)
+SELECT lower(trim(spelling)) AS category_key, count(*) AS n_spellings,
+       list_sort(list(spelling)) AS spellings, sum(n)::BIGINT AS n_reviews
+FROM s GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def invalid_text_rows(reviews: DataFrame) -> DataFrame:
+    """Review rows holding text that is not valid UTF-8, with the offending column names.
+
+    Such values come from exports in a legacy single-byte encoding; they pass
+    through every report unchanged, and this lists them for repair.
+    """
+    flagged = F.filter(
+        F.array(*[F.when(~F.is_valid_utf8(c), F.lit(c)) for c in TEXT_COLUMNS]),
+        lambda name: name.isNotNull(),
+    )
+    return reviews.select("review_id", flagged.alias("invalid_columns")).where(
+        F.size("invalid_columns") > 0
+    )

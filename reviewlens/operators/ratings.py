@@ -10,11 +10,11 @@ global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import count_rows, rounded_rating
-from reviewlens.operators.duckdb_sql import AVG_RATING
+from reviewlens.operators.duckdb_sql import AVG_RATING, half_up
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
@@ -228,3 +228,60 @@ SELECT decode(marketplace) AS marketplace, count(*) AS n_reviews,
 FROM product_reviews
 GROUP BY marketplace
 """
+
+
+def category_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Monthly mean rating per category with the previous month's mean and the change.
+
+    The previous month is the category's latest earlier month with reviews.
+    The window is partitioned by category over monthly aggregates, so a
+    partition holds one row per month, not the category's reviews.
+    """
+    monthly = (
+        reviews.where(F.col("product_category").isNotNull())
+        .groupBy("product_category", F.trunc("review_date", "month").alias("month"))
+        .agg(count_rows(), rounded_rating())
+    )
+    previous = F.lag("avg_rating").over(Window.partitionBy("product_category").orderBy("month"))
+    return (
+        monthly.withColumn("previous_avg_rating", previous)
+        .withColumn("change", F.round(F.col("avg_rating") - F.col("previous_avg_rating"), 2))
+        .select("product_category", "month", "n_reviews", "avg_rating", "previous_avg_rating", "change")
+    )
+
+
+CATEGORY_RATING_TREND_DUCKDB = f"""
+WITH m AS (
+  SELECT decode(product_category) AS product_category,
+         CAST(date_trunc('month', review_date) AS DATE) AS month,
+         count(*) AS n_reviews, {AVG_RATING} AS avg_rating
+  FROM product_reviews WHERE product_category IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_category, month, n_reviews, avg_rating,
+       lag(avg_rating) OVER (PARTITION BY product_category ORDER BY month) AS previous_avg_rating,
+       round(avg_rating - lag(avg_rating) OVER (PARTITION BY product_category ORDER BY month), 2)
+         AS change
+FROM m
+"""
+
+
+def vine_ratings(reviews: DataFrame) -> DataFrame:
+    """Reviews, mean rating and vote helpfulness of Vine and non-Vine reviews."""
+    return (
+        reviews.groupBy("vine")
+        .agg(
+            count_rows(),
+            rounded_rating(),
+            F.round(F.try_divide(F.sum("helpful_votes"), F.sum("total_votes")), 4).alias(
+                "helpful_ratio"
+            ),
+        )
+        .orderBy("vine")
+    )
+
+
+VINE_RATINGS_DUCKDB = f"""
+SELECT decode(vine) AS vine, count(*) AS n_reviews, {AVG_RATING} AS avg_rating,
+       {half_up("sum(helpful_votes)", "sum(total_votes)", 10000)} AS helpful_ratio
+FROM product_reviews GROUP BY vine
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reviewlens import jobs
-from reviewlens.operators import customers, overview, products, ratings, trips, votes
+from reviewlens.operators import customers, overview, products, quality, ratings, trips, votes
 from reviewlens.sources import landing
 from tests.helpers import bag
 
@@ -52,6 +52,10 @@ CASES = [
     (jobs.daily_trip_counts, trips.DAILY_TRIP_COUNTS_DUCKDB),
     (jobs.trips_outside_period, trips.TRIPS_OUTSIDE_PERIOD_DUCKDB),
     (jobs.trips_by_pickup_zone, trips.TRIPS_BY_PICKUP_ZONE_DUCKDB),
+    (jobs.product_title_variants, products.PRODUCT_TITLE_VARIANTS_DUCKDB),
+    (jobs.category_spelling_variants, quality.CATEGORY_SPELLING_VARIANTS_DUCKDB),
+    (jobs.category_rating_trend, ratings.CATEGORY_RATING_TREND_DUCKDB),
+    (jobs.vine_ratings, ratings.VINE_RATINGS_DUCKDB),
 ]
 
 

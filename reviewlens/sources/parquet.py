@@ -59,7 +59,7 @@ REVIEW_SCHEMA = T.StructType(
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table with the schema stored in its footer."""
-    return spark.read.parquet(path)
+    return spark.read.schema(footer_schema(spark, path)).parquet(path)
 
 
 def text_schema(schema: T.StructType) -> T.StructType:
@@ -74,6 +74,26 @@ def text_schema(schema: T.StructType) -> T.StructType:
     )
 
 
+# Footer schemas already inferred, by (application, path, size, modification time).
+_FOOTER_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def footer_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a Parquet table's footer.
+
+    Inference runs a small Spark job, so the result is kept per path and
+    reused while the path's size and modification time stay the same; a
+    replaced table is inferred again.
+    """
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    key = (sc.applicationId, path, status.getLen(), status.getModificationTime())
+    if key not in _FOOTER_SCHEMAS:
+        _FOOTER_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FOOTER_SCHEMAS[key]
+
+
 def read_text_parquet(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -82,7 +102,7 @@ def read_text_parquet(
     ``columns`` limits the read schema, so only those columns leave storage.
     Bytes that are not valid UTF-8 are carried through unchanged.
     """
-    schema = text_schema(spark.read.parquet(path).schema)
+    schema = text_schema(footer_schema(spark, path))
     if columns is not None:
         wanted = set(columns)
         schema = T.StructType([f for f in schema.fields if f.name in wanted])

@@ -1,8 +1,9 @@
 """Reports over the review text itself, read whole.
 
-Bodies carry ``<br />`` line breaks and ``&#34;`` quote entities from the
-original export; they are turned back into a space and a quote before words
-are counted.  Everything runs as built-in string functions inside the JVM.
+Bodies carry ``<br />`` line breaks from the original export; they are
+turned back into a space before words are counted.  A word is a run of
+characters other than ASCII whitespace.  Everything runs as built-in string
+functions inside the JVM, one pass of each regular expression per body.
 """
 
 from __future__ import annotations
@@ -12,24 +13,19 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import count_rows
 
+# Line-break markup as it appears in exported bodies (<br />, <br/>, <BR>).
+LINE_BREAK = r"(?i)<br\s*/?>"
 
-def clean_body(col: str = "review_body") -> Column:
-    """Review text with line-break markup turned into spaces and quote entities into quotes."""
-    text = F.regexp_replace(F.col(col), r"(?i)<br\s*/?>", " ")
-    return F.replace(text, F.lit("&#34;"), F.lit('"'))
 
-
-def word_count(text: Column) -> Column:
-    """Number of whitespace-separated words; 0 for empty or blank text, null for null."""
-    trimmed = F.trim(F.regexp_replace(text, r"\s+", " "))
-    return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, " ")))
+def word_count(col: str = "review_body") -> Column:
+    """Words in the text once line-break markup is removed; 0 for blank text, null for null."""
+    return F.regexp_count(F.regexp_replace(F.col(col), LINE_BREAK, " "), F.lit(r"\S+"))
 
 
 def review_length_by_rating(reviews: DataFrame) -> DataFrame:
     """Per star rating (null kept): reviews, reviews with a body, mean and longest body in words."""
-    words = word_count(clean_body())
     return (
-        reviews.select("star_rating", words.alias("words"))
+        reviews.select("star_rating", word_count().alias("words"))
         .groupBy("star_rating")
         .agg(
             count_rows(),

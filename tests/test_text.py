@@ -51,8 +51,8 @@ def _words(body: bytes | None) -> int | None:
     if body is None:
         return None
     s = body.decode("utf-8", errors="replace")
-    s = re.sub(r"(?i)<br\s*/?>", " ", s).replace("&#34;", '"')
-    return len(s.split())
+    s = re.sub(r"(?i)<br\s*/?>", " ", s)
+    return len(re.findall(r"[^ \t\n\x0b\f\r]+", s))
 
 
 def test_review_length_matches_python(spark, sf001):
@@ -72,7 +72,8 @@ def test_review_length_matches_python(spark, sf001):
 
 def test_word_count_edge_cases(spark):
     df = spark.createDataFrame(
-        [("",), ("   ",), ("one<br />two",), ("a &#34;b&#34;  c",), (None,)], "review_body string"
+        [("",), ("   ",), ("one<br />two",), ("a &#34;b&#34;  c",), ("x<BR>y<br/>z\n",), (None,)],
+        "review_body string",
     )
-    got = [r[0] for r in df.select(text.word_count(text.clean_body())).collect()]
-    assert got == [0, 0, 2, 3, None]
+    got = [r[0] for r in df.select(text.word_count()).collect()]
+    assert got == [0, 0, 2, 3, 3, None]

@@ -26,16 +26,25 @@ log = logging.getLogger(__name__)
 
 HOLDOUT_BUCKETS = 5
 NUM_FEATURES = 1 << 16
-MAX_ITER = 20
+MAX_ITER = 10
 
 
 @dataclass
 class ClassifierResult:
-    """Scored reviews, the fitted model and its held-out evaluation."""
+    """Scored reviews, the fitted model and its held-out evaluation.
+
+    ``predictions`` and ``metrics`` read a cached table of distinct
+    headlines; call :meth:`release` once they have been consumed.
+    """
 
     predictions: DataFrame
     model: PipelineModel
     metrics: DataFrame
+    headlines: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached headlines; later reads recompute them from the source."""
+        self.headlines.unpersist()
 
 
 def _pipeline() -> Pipeline:
@@ -105,4 +114,6 @@ def headline_rating_classifier(reviews: DataFrame, seed: int = 42) -> Classifier
     predictions = model.transform(headlines).select(
         "review_id", (F.col("prediction") + 1).cast("int").alias("predicted_rating")
     )
-    return ClassifierResult(predictions=predictions, model=model, metrics=metrics)
+    return ClassifierResult(
+        predictions=predictions, model=model, metrics=metrics, headlines=headlines
+    )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import count_rows, rounded_rating
+from reviewlens.operators.filters import filter_not_null
 from reviewlens.operators.duckdb_sql import AVG_RATING
 
 
 def all_customer_review_counts(reviews: DataFrame) -> DataFrame:
     """Review count for every non-null customer."""
     return (
-        reviews.where(F.col("customer_id").isNotNull())
+        filter_not_null(reviews, "customer_id")
         .groupBy("customer_id")
         .agg(count_rows())
     )
@@ -54,7 +55,7 @@ TOP_CUSTOMERS_DUCKDB = ALL_CUSTOMER_REVIEW_COUNTS_DUCKDB + (
 def customer_activity_summary(reviews: DataFrame) -> DataFrame:
     """Per customer: reviews, distinct products, verified reviews, mean rating and active period."""
     return (
-        reviews.where(F.col("customer_id").isNotNull())
+        filter_not_null(reviews, "customer_id")
         .groupBy("customer_id")
         .agg(
             count_rows(),
@@ -80,7 +81,7 @@ GROUP BY customer_id
 
 def _verified_ratings(reviews: DataFrame) -> DataFrame:
     return (
-        reviews.where(F.col("verified_purchase").isNotNull())
+        filter_not_null(reviews, "verified_purchase")
         .groupBy("verified_purchase")
         .agg(count_rows(), rounded_rating())
     )

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import rounded_ratio
+from reviewlens.operators.filters import filter_not_null
 from reviewlens.operators.duckdb_sql import AVG_RATING, half_up
 
 
 def _per_product_title(reviews: DataFrame) -> DataFrame:
     """Hash-aggregated partial sums per (product_id, product_title)."""
     return (
-        reviews.where(F.col("product_id").isNotNull())
+        filter_not_null(reviews, "product_id")
         .groupBy("product_id", "product_title")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
@@ -35,7 +36,7 @@ def _per_product_title(reviews: DataFrame) -> DataFrame:
 def top_products(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-reviewed products with their greatest title; product ID breaks ties."""
     counts = (
-        reviews.where(F.col("product_id").isNotNull())
+        filter_not_null(reviews, "product_id")
         .groupBy("product_id", "product_title")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -105,7 +106,7 @@ def approx_top_products(reviews: DataFrame, share: float = 0.01) -> DataFrame:
     """
     total = reviews.select(F.count(F.lit(1))).scalar()
     return (
-        reviews.where(F.col("product_id").isNotNull())
+        filter_not_null(reviews, "product_id")
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("est_reviews"))
         .where(F.col("est_reviews") >= F.lit(share) * total)

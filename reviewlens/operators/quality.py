@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import count_rows
+from reviewlens.operators.filters import filter_not_null
 from reviewlens.sources.parquet import REVIEW_COLUMNS
 
 # First day of the review collection period.
@@ -50,7 +51,7 @@ def category_spelling_variants(reviews: DataFrame) -> DataFrame:
     category is bounded by its distinct spellings, not by its rows.
     """
     per_spelling = (
-        reviews.where(F.col("product_category").isNotNull())
+        filter_not_null(reviews, "product_category")
         .groupBy("product_category")
         .agg(count_rows())
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import count_rows, rounded_rating
+from reviewlens.operators.filters import filter_not_null
 from reviewlens.operators.duckdb_sql import AVG_RATING, half_up
 
 
@@ -46,7 +47,7 @@ SELECT {AVG_RATING} AS avg_rating FROM product_reviews
 
 def _category_ratings(reviews: DataFrame) -> DataFrame:
     return (
-        reviews.where(F.col("product_category").isNotNull())
+        filter_not_null(reviews, "product_category")
         .groupBy("product_category")
         .agg(rounded_rating(), count_rows())
     )
@@ -171,7 +172,7 @@ def monthly_category_ratings(reviews: DataFrame) -> DataFrame:
     Months before the collection period stay as their own months.
     """
     return (
-        reviews.where(F.col("product_category").isNotNull())
+        filter_not_null(reviews, "product_category")
         .groupBy(F.trunc("review_date", "month").alias("month"), "product_category")
         .agg(count_rows(), rounded_rating())
         .orderBy("month", "product_category")
@@ -238,7 +239,7 @@ def category_rating_trend(reviews: DataFrame) -> DataFrame:
     partition holds one row per month, not the category's reviews.
     """
     monthly = (
-        reviews.where(F.col("product_category").isNotNull())
+        filter_not_null(reviews, "product_category")
         .groupBy("product_category", F.trunc("review_date", "month").alias("month"))
         .agg(count_rows(), rounded_rating())
     )

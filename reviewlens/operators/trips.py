@@ -36,9 +36,18 @@ ORDER BY n_trips DESC, passenger_count NULLS FIRST
 """
 
 
-def trips_with_passengers(trips: DataFrame, passengers: float = 1, n: int = 10) -> DataFrame:
-    """Up to ``n`` trips carrying exactly ``passengers`` passengers, all columns."""
-    return trips.where(F.col("passenger_count") == passengers).limit(n)
+def trips_with_passengers(
+    trips: DataFrame, passengers: float = 1, n: int = 10, order_by: list[str] | None = None
+) -> DataFrame:
+    """Up to ``n`` trips carrying exactly ``passengers`` passengers, all columns.
+
+    Any ``n`` matching trips by default (the scan stops early); ordered by
+    ``order_by`` when given, as a top-n rather than a full sort.
+    """
+    matching = trips.where(F.col("passenger_count") == passengers)
+    if order_by:
+        matching = matching.orderBy(*order_by)
+    return matching.limit(n)
 
 
 def fare_by_passengers(trips: DataFrame, digits: int | None = None) -> DataFrame:

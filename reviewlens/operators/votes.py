@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import rounded_ratio
+from reviewlens.operators.filters import filter_not_null
 from reviewlens.operators.duckdb_sql import half_up
 
 VOTE_COLUMNS = ("helpful_votes", "total_votes")
@@ -146,7 +147,7 @@ WHERE helpful_votes IS NOT NULL AND total_votes IS NOT NULL
 def category_helpfulness(reviews: DataFrame) -> DataFrame:
     """Vote sums and the helpful ratio per non-null category."""
     sums = (
-        reviews.where(F.col("product_category").isNotNull())
+        filter_not_null(reviews, "product_category")
         .groupBy("product_category")
         .agg(
             F.coalesce(F.sum("helpful_votes"), F.lit(0)).alias("helpful_sum"),

@@ -16,6 +16,7 @@ from reviewlens.sinks import ExportCheckError, replace_parquet
 from reviewlens.sources.files import audit_parquet_signatures
 from reviewlens.sources.landing import (
     NoUsableFileError,
+    audit_fetches,
     chosen_fetches,
     decode_fetch_rows,
     paths_without_usable_copy,
@@ -174,14 +175,16 @@ def assemble_review_dataset(landing: DataFrame, output_path: str) -> DataFrame:
     path is usable at all, raises :class:`NoUsableFileError` before anything
     is written.  Returns the stored table.
     """
-    chosen = chosen_fetches(landing).persist()
+    # The audit decodes every candidate file once; it holds metadata only.
+    audit = audit_fetches(landing).persist()
     try:
+        chosen = chosen_fetches(landing, audit)
         if chosen.isEmpty():
             raise NoUsableFileError("no landing path has a readable download")
-        missing = paths_without_usable_copy(landing).count()
+        missing = paths_without_usable_copy(landing, audit).count()
         if missing:
             log.warning("%d landing paths have no usable download", missing)
         picked = landing.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
         return replace_parquet(decode_fetch_rows(picked), output_path)
     finally:
-        chosen.unpersist()
+        audit.unpersist()

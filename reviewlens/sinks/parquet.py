@@ -91,7 +91,8 @@ def replace_parquet(df: DataFrame, path: str, drop_replaced: bool = False) -> Da
         if not swapped and fs.exists(staging):
             fs.delete(staging, True)
         raise
-    return spark.read.parquet(path)
+    # The staged schema was just checked; reuse it rather than infer it again.
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 def _columns(df: DataFrame) -> list[tuple[str, object]]:

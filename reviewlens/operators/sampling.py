@@ -38,20 +38,31 @@ def sample_rows(
     return df.where(bucket < F.lit(int(fraction * (1 << 32))))
 
 
-@contextlib.contextmanager
-def materialized_sample(
+def materialize_sample(
     df: DataFrame,
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
     key: str | None = None,
     storage: StorageLevel = StorageLevel.DISK_ONLY,
-) -> Iterator[DataFrame]:
-    """Persist one sample for a batch of reports and release it when the batch ends.
+) -> DataFrame:
+    """The sample, persisted so that a batch of reports computes it once; the caller unpersists.
 
     A lost cached block is recomputed from the same seeded, partition-stable
     sample, so the reports still see one consistent sample.
     """
-    sample = sample_rows(df, fraction, seed, key).persist(storage)
+    return sample_rows(df, fraction, seed, key).persist(storage)
+
+
+@contextlib.contextmanager
+def materialized_sample(
+    df: DataFrame,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
+    key: str | None = None,
+    storage: StorageLevel = StorageLevel.DISK_ONLY,
+) -> Iterator[DataFrame]:
+    """:func:`materialize_sample` for the length of a ``with`` block, released when it ends."""
+    sample = materialize_sample(df, fraction, seed, key, storage)
     try:
         yield sample
     finally:

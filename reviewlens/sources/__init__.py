@@ -3,7 +3,7 @@
 from reviewlens.sources.parquet import (
     REVIEW_COLUMNS,
     read_reviews,
-    read_text_parquet,
+    scan_binary_as_string,
     read_trips,
     scan_parquet,
     text_schema,
@@ -12,7 +12,7 @@ from reviewlens.sources.parquet import (
 __all__ = [
     "REVIEW_COLUMNS",
     "read_reviews",
-    "read_text_parquet",
+    "scan_binary_as_string",
     "read_trips",
     "scan_parquet",
     "text_schema",

@@ -94,7 +94,7 @@ def footer_schema(spark: SparkSession, path: str) -> T.StructType:
     return _FOOTER_SCHEMAS[key]
 
 
-def read_text_parquet(
+def scan_binary_as_string(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a Parquet table with unannotated binary columns decoded as UTF-8 text.
@@ -113,7 +113,7 @@ def read_reviews(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read a review table with its text decoded."""
-    return read_text_parquet(spark, path, columns)
+    return scan_binary_as_string(spark, path, columns)
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:

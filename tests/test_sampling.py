@@ -73,3 +73,20 @@ def test_materialized_sample_is_released(spark, sf001):
         first = sample.agg(F.count(F.lit(1))).first()[0]
         assert sample.agg(F.count(F.lit(1))).first()[0] == first
     assert not sample.is_cached
+
+
+def test_top_k_lists_survive_repartition(spark, sf001):
+    from reviewlens.operators import customers, products, ratings, votes
+
+    reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
+    shuffled = reviews.repartition(11)
+    for report in (
+        products.top_products,
+        customers.top_customers,
+        ratings.best_rated_categories,
+        ratings.worst_rated_categories,
+        ratings.top_categories,
+        votes.top_reviews_by_ratio,
+        votes.top_reviews_by_votes,
+    ):
+        assert report(reviews).collect() == report(shuffled).collect(), report.__name__

@@ -465,45 +465,62 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
+def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which a table's files arrive.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as a single file streams its data folder, taking the files whose
+    names start with the table name (later deliveries such as
+    ``product_reviews-0002.parquet`` included).
+    """
+    path = _path(data_dir, table)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return data_dir.rstrip("/"), f"{table}*.parquet"
+
+
 def streaming_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ratings brought up to date over the review files as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_category_ratings")
-    stream = review_stream(spark, data_dir, f"{REVIEWS}*.parquet", max_files_per_trigger=1)
+    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=1)
     return stream_reports.streaming_category_ratings(stream, out, ckpt)
 
 
 def streaming_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per star rating brought up to date over the review files as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_rating_distribution")
-    stream = review_stream(spark, data_dir, f"{REVIEWS}*.parquet", max_files_per_trigger=1)
+    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=1)
     return stream_reports.streaming_rating_distribution(stream, out, ckpt)
 
 
 def streaming_trips_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per passenger count brought up to date over the trip files as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_trips_by_passengers")
-    stream = table_stream(spark, data_dir, f"{TRIPS}*.parquet", max_files_per_trigger=1)
+    stream = table_stream(spark, *_stream_source(spark, data_dir, TRIPS), max_files_per_trigger=1)
     return stream_reports.streaming_trips_by_passengers(stream, out, ckpt)
 
 
 def windowed_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per review day over the review files as a stream, late rows bounded."""
     out, ckpt = _stream_dirs(spark, "windowed_daily_reviews")
-    stream = review_stream(spark, data_dir, f"{REVIEWS}*.parquet", max_files_per_trigger=1)
+    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=1)
     return windows.windowed_daily_reviews(stream, out, ckpt)
 
 
 def streaming_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows appended for every landing fetch read as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_fetch_audit")
-    stream = table_stream(spark, data_dir, f"{LANDING}*.parquet", max_files_per_trigger=1)
+    stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=1)
     return landing_stream.streaming_fetch_audit(stream, out, ckpt)
 
 
 def streaming_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews loaded from landing downloads read as a stream."""
     base = run_dir(spark, "streaming_review_ingest")
-    stream = table_stream(spark, data_dir, f"{LANDING}*.parquet", max_files_per_trigger=1)
+    stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=1)
     return landing_stream.streaming_review_ingest(
         stream, f"{base}/rows", f"{base}/registry", f"{base}/checkpoint"
     )

@@ -158,3 +158,22 @@ def test_windowed_counts_drop_rows_beyond_lateness(spark, sf001, scratch):
         want[d] = want.get(d, 0) + 1
     want[dt.date(2015, 8, 20)] = want.get(dt.date(2015, 8, 20), 0) + 1
     assert got == want
+
+
+def test_jobs_stream_tables_stored_as_folders(spark, sf001, scratch):
+    """A table written by Spark is a folder of part files; the jobs stream that folder."""
+    from reviewlens import jobs
+
+    reviews = spark.read.parquet(f"{sf001}/product_reviews.parquet")
+    reviews.repartition(3).write.parquet(f"{scratch}/product_reviews.parquet")
+    spark.read.parquet(f"{sf001}/taxi_trips.parquet").repartition(2).write.parquet(
+        f"{scratch}/taxi_trips.parquet"
+    )
+    got = jobs.streaming_category_ratings(spark, scratch)
+    want = ratings.category_ratings(read_reviews(spark, f"{sf001}/product_reviews.parquet"))
+    assert rows(got.collect()) == rows(want.collect())
+    got = jobs.streaming_trips_by_passengers(spark, scratch)
+    want = trips.trips_by_passengers(read_trips(spark, f"{sf001}/taxi_trips.parquet"))
+    assert bag(got.collect()) == bag(want.collect())
+    days = jobs.windowed_daily_reviews(spark, scratch)
+    assert days.count() > 0

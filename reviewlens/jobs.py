@@ -38,6 +38,10 @@ from reviewlens.streaming.sources import review_stream, table_stream
 
 log = logging.getLogger(__name__)
 
+# Files taken per streaming micro-batch: bounds the batch size without
+# turning a folder of many part files into as many batches.
+STREAM_FILES_PER_BATCH = 256
+
 REVIEWS = "product_reviews"
 TRIPS = "taxi_trips"
 LANDING = "landing_files"
@@ -485,42 +489,42 @@ def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str,
 def streaming_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ratings brought up to date over the review files as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_category_ratings")
-    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=1)
+    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return stream_reports.streaming_category_ratings(stream, out, ckpt)
 
 
 def streaming_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per star rating brought up to date over the review files as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_rating_distribution")
-    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=1)
+    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return stream_reports.streaming_rating_distribution(stream, out, ckpt)
 
 
 def streaming_trips_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per passenger count brought up to date over the trip files as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_trips_by_passengers")
-    stream = table_stream(spark, *_stream_source(spark, data_dir, TRIPS), max_files_per_trigger=1)
+    stream = table_stream(spark, *_stream_source(spark, data_dir, TRIPS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return stream_reports.streaming_trips_by_passengers(stream, out, ckpt)
 
 
 def windowed_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per review day over the review files as a stream, late rows bounded."""
     out, ckpt = _stream_dirs(spark, "windowed_daily_reviews")
-    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=1)
+    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return windows.windowed_daily_reviews(stream, out, ckpt)
 
 
 def streaming_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit rows appended for every landing fetch read as a stream."""
     out, ckpt = _stream_dirs(spark, "streaming_fetch_audit")
-    stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=1)
+    stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return landing_stream.streaming_fetch_audit(stream, out, ckpt)
 
 
 def streaming_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews loaded from landing downloads read as a stream."""
     base = run_dir(spark, "streaming_review_ingest")
-    stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=1)
+    stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return landing_stream.streaming_review_ingest(
         stream, f"{base}/rows", f"{base}/registry", f"{base}/checkpoint"
     )

@@ -27,7 +27,7 @@ from reviewlens.operators import (
     votes,
 )
 from reviewlens.plans import runs, sql
-from reviewlens.session import run_dir
+from reviewlens.session import is_folder, run_dir
 from reviewlens.sinks import replace_parquet
 from reviewlens.sources import landing
 from reviewlens.sources.parquet import read_reviews, read_trips, scan_parquet
@@ -478,10 +478,7 @@ def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str,
     ``product_reviews-0002.parquet`` included).
     """
     path = _path(data_dir, table)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+    if is_folder(spark, path):
         return path, "*.parquet"
     return data_dir.rstrip("/"), f"{table}*.parquet"
 

@@ -45,7 +45,8 @@ SELECT {AVG_RATING} AS avg_rating FROM product_reviews
 """
 
 
-def _category_ratings(reviews: DataFrame) -> DataFrame:
+def category_rating_aggregate(reviews: DataFrame) -> DataFrame:
+    """Mean rating and review count per non-null category, unordered (batch or streaming)."""
     return (
         filter_not_null(reviews, "product_category")
         .groupBy("product_category")
@@ -58,7 +59,7 @@ def category_ratings(reviews: DataFrame) -> DataFrame:
 
     The count includes unrated reviews; the mean skips them.
     """
-    return _category_ratings(reviews).orderBy("product_category")
+    return category_rating_aggregate(reviews).orderBy("product_category")
 
 
 _CATEGORY_RATINGS_DUCKDB_BODY = f"""
@@ -78,7 +79,7 @@ def best_rated_categories(reviews: DataFrame, k: int = 10) -> DataFrame:
 
     Category name breaks any remaining tie so the cut is deterministic.
     """
-    return _category_ratings(reviews).orderBy(
+    return category_rating_aggregate(reviews).orderBy(
         F.desc_nulls_last("avg_rating"), F.desc("n_reviews"), "product_category"
     ).limit(k)
 
@@ -95,7 +96,7 @@ def worst_rated_categories(reviews: DataFrame, k: int = 10) -> DataFrame:
 
     This is not the best list reversed: the review count sorts descending in both.
     """
-    return _category_ratings(reviews).orderBy(
+    return category_rating_aggregate(reviews).orderBy(
         F.asc_nulls_first("avg_rating"), F.desc("n_reviews"), "product_category"
     ).limit(k)
 

@@ -23,19 +23,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import path_exists
 from reviewlens.sources.landing import audit_fetches, decode_fetch_rows
 from reviewlens.sources.parquet import REVIEW_COLUMNS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def streaming_fetch_audit(landing: DataFrame, output_path: str, checkpoint_path: str) -> DataFrame:
     """Append signature check and readable row count of every arriving fetch; return the audit table."""
     spark = landing.sparkSession
@@ -51,7 +46,7 @@ def streaming_fetch_audit(landing: DataFrame, output_path: str, checkpoint_path:
         .start()
     )
     query.awaitTermination()
-    if not _exists(spark, output_path):
+    if not path_exists(spark, output_path):
         return spark.createDataFrame([], audited.schema)
     return spark.read.parquet(output_path)
 
@@ -76,7 +71,7 @@ def _ingest_batch(rows_path: str, registry_path: str):
                 F.col("pick.fetch_id").alias("fetch_id"),
             )
         )
-        if _exists(spark, registry_path):
+        if path_exists(spark, registry_path):
             held = _current_picks(spark.read.parquet(registry_path)).select(
                 "path",
                 F.col("attempt").alias("held_attempt"),
@@ -127,7 +122,7 @@ def streaming_review_ingest(
         .start()
     )
     query.awaitTermination()
-    if not (_exists(spark, rows_path) and _exists(spark, registry_path)):
+    if not (path_exists(spark, rows_path) and path_exists(spark, registry_path)):
         schema = decode_fetch_rows(landing.sparkSession.createDataFrame([], landing.schema)).schema
         return spark.createDataFrame([], schema)
     return current_reviews(spark.read.parquet(rows_path), spark.read.parquet(registry_path))

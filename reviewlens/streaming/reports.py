@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.functions import count_rows, rounded_rating
+from reviewlens.functions import count_rows
+from reviewlens.operators.ratings import category_rating_aggregate
+from reviewlens.session import path_exists
 from reviewlens.sinks import replace_parquet
 
 
@@ -54,21 +56,17 @@ def run_complete_report(
 
 def _finish(spark: SparkSession, query: StreamingQuery, output_path: str, empty: DataFrame):
     query.awaitTermination()
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(output_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not path_exists(spark, output_path):
         return empty
     return spark.read.parquet(output_path)
 
 
 def category_ratings_state(reviews: DataFrame) -> DataFrame:
-    """Streaming aggregate of mean rating and review count per non-null category."""
-    return (
-        reviews.where(F.col("product_category").isNotNull())
-        .groupBy("product_category")
-        .agg(rounded_rating(), count_rows())
-    )
+    """Streaming aggregate of mean rating and review count per non-null category.
+
+    The same aggregate as the batch report, so both give the same rows.
+    """
+    return category_rating_aggregate(reviews)
 
 
 def rating_distribution_state(reviews: DataFrame) -> DataFrame:

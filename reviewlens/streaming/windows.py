@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlens.session import path_exists
+
 DEFAULT_LATENESS = "30 days"
 
 
@@ -81,8 +83,6 @@ def windowed_daily_reviews(
     """Bring the per-day counts up to date with every file present and return them."""
     spark = reviews.sparkSession
     run_daily_counts(reviews, log_path, checkpoint_path, lateness).awaitTermination()
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log_path)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], "review_date date, n_reviews bigint")
     return current_daily_counts(spark.read.parquet(log_path))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 HOLDOUT_BUCKETS = 5
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 MAX_ITER = 10
 
 

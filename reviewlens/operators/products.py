@@ -101,8 +101,9 @@ def approx_top_products(reviews: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all rows, with their row counts.
 
     Counts come from one hash aggregate with map-side combining, so they are
-    exact; the row total is a scalar subquery over the same scan rather than a
-    join.  Every product at or above the share is returned, none below it.
+    exact; the row total is a scalar subquery, a count that reads no column
+    data, rather than a join.  Every product at or above the share is
+    returned, none below it.
     """
     total = reviews.select(F.count(F.lit(1))).scalar()
     return (

@@ -168,6 +168,11 @@ def taxi_starter_run(spark: SparkSession, trips_path: str) -> dict[str, DataFram
 
 
 
+# How many paths without a usable download a run names in its log; the full
+# list is the paths_without_usable_copy report.
+MISSING_PATHS_LOGGED = 20
+
+
 def assemble_review_dataset(landing: DataFrame, output_path: str) -> DataFrame:
     """Store the review rows of each landing path's first readable download at ``output_path``.
 
@@ -181,9 +186,16 @@ def assemble_review_dataset(landing: DataFrame, output_path: str) -> DataFrame:
         chosen = chosen_fetches(landing, audit)
         if chosen.isEmpty():
             raise NoUsableFileError("no landing path has a readable download")
-        missing = paths_without_usable_copy(landing, audit).count()
-        if missing:
-            log.warning("%d landing paths have no usable download", missing)
+        missing = paths_without_usable_copy(landing, audit)
+        n_missing = missing.count()
+        if n_missing:
+            shown = [r.path for r in missing.select("path").limit(MISSING_PATHS_LOGGED).collect()]
+            log.warning(
+                "%d landing paths have no usable download, to fetch again: %s%s",
+                n_missing,
+                ", ".join(shown),
+                " ..." if n_missing > len(shown) else "",
+            )
         picked = landing.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
         return replace_parquet(decode_fetch_rows(picked), output_path)
     finally:

@@ -49,7 +49,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` serving ``path`` (HDFS, object store or local) and the path object.
+
+    Going through Hadoop rather than Python file APIs means the same code
+    works for every storage Spark itself can read.
+    """
     sc = spark.sparkContext
     hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
@@ -57,11 +62,11 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the Hadoop file system that serves it."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -24,6 +24,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reviewlens.session import hadoop_fs
+
 log = logging.getLogger(__name__)
 
 
@@ -31,13 +33,6 @@ class ExportCheckError(RuntimeError):
     """The table read back from storage differs from the one written."""
 
 
-def _hadoop(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath, jvm
-
-
 def replace_parquet(df: DataFrame, path: str, drop_replaced: bool = False) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing the previous table only on success.
 
@@ -51,7 +46,8 @@ def replace_parquet(df: DataFrame, path: str, drop_replaced: bool = False) -> Da
     sink rewriting its own result) should set it.
     """
     spark = df.sparkSession
-    fs, target, jvm = _hadoop(spark, path)
+    fs, target = hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
     parent = target.getParent()
     name = target.getName()
     tag = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"

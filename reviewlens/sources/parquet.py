@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reviewlens.session import hadoop_fs
+
 # The fifteen columns of a review record, in file order.
 REVIEW_COLUMNS = (
     "review_id",
@@ -85,10 +87,9 @@ def footer_schema(spark: SparkSession, path: str) -> T.StructType:
     reused while the path's size and modification time stay the same; a
     replaced table is inferred again.
     """
-    sc = spark.sparkContext
-    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    key = (sc.applicationId, path, status.getLen(), status.getModificationTime())
+    fs, hpath = hadoop_fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    key = (spark.sparkContext.applicationId, path, status.getLen(), status.getModificationTime())
     if key not in _FOOTER_SCHEMAS:
         _FOOTER_SCHEMAS[key] = spark.read.parquet(path).schema
     return _FOOTER_SCHEMAS[key]

@@ -177,3 +177,68 @@ def test_jobs_stream_tables_stored_as_folders(spark, sf001, scratch):
     assert bag(got.collect()) == bag(want.collect())
     days = jobs.windowed_daily_reviews(spark, scratch)
     assert days.count() > 0
+
+
+class _FailOnce:
+    """Wraps a function so that its ``nth`` call raises, once."""
+
+    def __init__(self, fn, nth: int):
+        self.fn, self.nth, self.calls = fn, nth, 0
+
+    def __call__(self, *args, **kwargs):
+        self.calls += 1
+        if self.calls == self.nth:
+            raise RuntimeError("injected failure")
+        return self.fn(*args, **kwargs)
+
+
+def test_report_recovers_from_a_failed_batch(spark, sf001, scratch, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    parts = _split(f"{sf001}/product_reviews.parquet", scratch, "product_reviews", 3)
+    for i, p in enumerate(parts):
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    monkeypatch.setattr(reports, "replace_parquet", _FailOnce(reports.replace_parquet, 2))
+    with pytest.raises(StreamingQueryException):
+        reports.streaming_category_ratings(
+            review_stream(spark, scratch, "product_reviews*.parquet", 1), out, ckpt
+        )
+    monkeypatch.undo()
+    final = reports.streaming_category_ratings(
+        review_stream(spark, scratch, "product_reviews*.parquet", 1), out, ckpt
+    )
+    batch = ratings.category_ratings(read_reviews(spark, f"{sf001}/product_reviews.parquet"))
+    assert rows(final.collect()) == rows(batch.collect())
+
+
+def test_ingest_counts_a_rewritten_batch_once(spark, scratch, monkeypatch):
+    """The batch fails after its review rows are appended but before the registry records them."""
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    _write_landing(f"{scratch}/landing_files-0001.parquet", FETCHES)
+    base = f"{scratch}/ingest"
+    args = (f"{base}/rows", f"{base}/registry", f"{base}/ckpt")
+    DataFrame = type(spark.range(1))
+    original = DataFrame.withColumns
+
+    def fail_registry(self, *a, **k):
+        if a and isinstance(a[0], dict) and "write_token" in a[0]:
+            raise RuntimeError("injected failure")
+        return original(self, *a, **k)
+
+    monkeypatch.setattr(DataFrame, "withColumns", fail_registry)
+    with pytest.raises(StreamingQueryException):
+        landing_stream.streaming_review_ingest(
+            table_stream(spark, scratch, "landing_files*.parquet", 1), *args
+        )
+    monkeypatch.undo()
+    assert os.path.isdir(args[0]) and not os.path.exists(args[1])
+    final = landing_stream.streaming_review_ingest(
+        table_stream(spark, scratch, "landing_files*.parquet", 1), *args
+    )
+    batch = landing.load_review_dataset(spark.read.parquet(f"{scratch}/landing_files-0001.parquet"))
+    assert bag(final.collect()) == bag(batch.collect())
+    assert spark.read.parquet(args[0]).count() == 2 * batch.count()

@@ -234,6 +234,11 @@ def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_activity_summary(_reviews(spark, data_dir))
 
 
+def customer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's mean rating against the mean rating of the products they rated."""
+    return customers.customer_rating_bias(_reviews(spark, data_dir))
+
+
 def verified_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and mean ratings of verified and unverified purchases."""
     return customers.verified_ratings(_reviews(spark, data_dir))

@@ -143,3 +143,50 @@ SELECT verified_avg, unverified_avg,
             ELSE 'insufficient_data' END AS verdict
 FROM m
 """
+
+
+def customer_rating_bias(reviews: DataFrame) -> DataFrame:
+    """How each customer's ratings compare with the mean rating of the products they rated.
+
+    One row per customer with at least one rated review of a known product:
+    ``n_rated``, the customer's mean rating, the mean over those reviews of
+    each product's overall mean rating, and ``bias`` (their difference), all
+    rounded to 2 decimals.  A negative bias marks a habitually harsh rater.
+
+    Reviews are first reduced to one partial row per (customer, product), so
+    a product reviewed by many customers contributes one row per customer,
+    not per review.  Joining those rows to the per-product means is the one
+    step keyed by a possibly hot product; it is a plain equi-join, which
+    adaptive execution splits when one product's partition is skewed.
+    """
+    rated = reviews.where(
+        F.col("star_rating").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("customer_id").isNotNull()
+    )
+    product_means = (
+        filter_not_null(reviews.where(F.col("star_rating").isNotNull()), "product_id")
+        .groupBy("product_id")
+        .agg(F.avg("star_rating").alias("product_mean"))
+    )
+    pairs = rated.groupBy("customer_id", "product_id").agg(
+        F.sum("star_rating").alias("rating_sum"), F.count(F.lit(1)).alias("n")
+    )
+    per_customer = (
+        pairs.join(product_means, "product_id")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("n").alias("n_rated"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.sum(F.col("n") * F.col("product_mean")).alias("product_mean_sum"),
+        )
+    )
+    mean = F.col("rating_sum") / F.col("n_rated")
+    product_mean = F.col("product_mean_sum") / F.col("n_rated")
+    return per_customer.select(
+        "customer_id",
+        "n_rated",
+        F.round(mean, 2).alias("avg_rating"),
+        F.round(product_mean, 2).alias("avg_product_rating"),
+        F.round(mean - product_mean, 2).alias("bias"),
+    )

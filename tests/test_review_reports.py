@@ -217,3 +217,33 @@ def test_approx_top_products_thresholds(spark, sf001):
             assert pid in got
     for pid, est in got.items():
         assert counts[pid] >= 0.005 * n and abs(est - counts[pid]) <= 0.005 * n
+
+
+def test_customer_rating_bias_against_duckdb(spark, sf001, duck_sf001):
+    from reviewlens.sources.parquet import read_reviews
+
+    got = {r.customer_id: r for r in customers.customer_rating_bias(
+        read_reviews(spark, f"{sf001}/product_reviews.parquet")).collect()}
+    want = duck_sf001.execute("""
+        WITH rated AS (
+          SELECT customer_id, product_id, star_rating FROM product_reviews
+          WHERE star_rating IS NOT NULL AND product_id IS NOT NULL
+        ), pm AS (SELECT product_id, avg(star_rating) AS m FROM rated GROUP BY 1)
+        SELECT customer_id, count(*) AS n, avg(star_rating) AS a, avg(m) AS b
+        FROM rated JOIN pm USING (product_id)
+        WHERE customer_id IS NOT NULL GROUP BY 1
+    """).fetchall()
+    assert len(got) == len(want)
+    for cid, n, a, b in want:
+        row = got[cid]
+        assert row.n_rated == n
+        assert abs(row.avg_rating - a) <= 0.005 + 1e-9
+        assert abs(row.avg_product_rating - b) <= 0.005 + 1e-9
+        assert abs(row.bias - (a - b)) <= 0.01 + 1e-9
+
+
+def test_customer_rating_bias_edge(edge):
+    got = {r.customer_id: tuple(r)[1:] for r in customers.customer_rating_bias(edge).collect()}
+    # Customer 1 rated P1 (5 and 4, P1 mean 4.5); customer 2 rated P2 once (5, P2 mean 5);
+    # customer 3 rated P3 (4, mean 4); customer 4 has no rated review.
+    assert got == {1: (2, 4.5, 4.5, 0.0), 2: (1, 5.0, 5.0, 0.0), 3: (1, 4.0, 4.0, 0.0)}

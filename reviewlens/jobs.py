@@ -461,6 +461,11 @@ def trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trips_by_pickup_zone(_trips(spark, data_dir))
 
 
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with negative fares or fares far above their rate code's median."""
+    return trips.fare_outliers(_trips(spark, data_dir))
+
+
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate fare percentiles per passenger count."""
     return trips.approx_fare_quantiles(_trips(spark, data_dir))

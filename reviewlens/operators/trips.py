@@ -150,3 +150,35 @@ def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+def fare_outliers(trips: DataFrame, factor: float = 20.0, accuracy: int = 10000) -> DataFrame:
+    """Trips with a negative fare (refunds) or a fare over ``factor`` times their rate code's median.
+
+    Returns every such trip, all columns, with ``median_fare`` of its rate
+    code (null rate codes form their own group) and a ``reason``:
+    ``negative_fare`` or ``extreme_fare``.  Medians come from positive fares
+    via ``percentile_approx``, so a handful of wild fares cannot move them.
+
+    The per-rate-code table holds one row per code while one code holds most
+    trips, so the join must not shuffle trips by rate code: adaptive
+    execution measures the small side and broadcasts it, and falls back to a
+    skew-split shuffle join if it were ever large.
+    """
+    medians = (
+        trips.where(F.col("fare_amount") > 0)
+        .groupBy(F.col("ratecode_id").alias("median_ratecode_id"))
+        .agg(F.percentile_approx("fare_amount", 0.5, accuracy).alias("median_fare"))
+    )
+    fare = F.col("fare_amount")
+    reason = F.when(fare < 0, "negative_fare").when(
+        fare > F.lit(factor) * F.col("median_fare"), "extreme_fare"
+    )
+    return (
+        trips.join(
+            medians, trips["ratecode_id"].eqNullSafe(medians["median_ratecode_id"]), "left"
+        )
+        .drop("median_ratecode_id")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+    )

@@ -101,3 +101,28 @@ def test_fare_quantiles_ranks(spark, sf001):
         for q, v in ((0.5, got[key].p50), (0.9, got[key].p90), (0.99, got[key].p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= 0.01 * n
+
+
+def test_fare_outliers_against_exact_medians(spark, sf001):
+    import statistics
+
+    from reviewlens.sources.parquet import read_trips
+
+    trips_df = read_trips(spark, f"{sf001}/taxi_trips.parquet")
+    rows_ = trips_df.select("ratecode_id", "fare_amount").collect()
+    positive: dict = {}
+    for r in rows_:
+        if r.fare_amount > 0:
+            positive.setdefault(r.ratecode_id, []).append(r.fare_amount)
+    got = trips.fare_outliers(trips_df).collect()
+    assert {r.reason for r in got} <= {"negative_fare", "extreme_fare"}
+    assert sum(r.reason == "negative_fare" for r in got) == sum(r.fare_amount < 0 for r in rows_)
+    for r in got:
+        values = sorted(positive.get(r.ratecode_id, []))
+        if r.reason == "extreme_fare":
+            # The approximate median is a value of the group within 1% of the middle rank.
+            assert r.median_fare in values
+            assert r.fare_amount > 20 * r.median_fare
+    exact = {k: statistics.median_low(sorted(v)) for k, v in positive.items()}
+    clear = [r for r in rows_ if r.fare_amount > 0 and r.fare_amount > 40 * exact[r.ratecode_id]]
+    assert len([r for r in got if r.reason == "extreme_fare"]) >= len(clear)

@@ -91,5 +91,6 @@ def replace_parquet(df: DataFrame, path: str, drop_replaced: bool = False) -> Da
     return spark.read.schema(stored.schema).parquet(path)
 
 
-def _columns(df: DataFrame) -> list[tuple[str, object]]:
-    return [(f.name, f.dataType) for f in df.schema.fields]
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    """Column names and type names; nullability is left out because Parquet does not keep it."""
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]

@@ -64,3 +64,11 @@ def test_export_reads_back_category_ratings(spark, scratch):
     export_category_ratings(edge, target)
     stored = export_category_ratings(edge, target)
     assert rows(stored.collect()) == rows(ratings.category_ratings(edge).collect())
+
+
+def test_nested_columns_pass_the_schema_check(spark, scratch):
+    df = spark.range(4).select(
+        (F.col("id") % 2).alias("k"), F.col("id").cast("string").alias("v")
+    ).groupBy("k").agg(F.sort_array(F.collect_list("v")).alias("vs"), F.struct(F.max("v").alias("m")).alias("s"))
+    stored = replace_parquet(df, f"{scratch}/nested")
+    assert sorted((r.k, list(r.vs), r.s.m) for r in stored.collect()) == [(0, ["0", "2"], "2"), (1, ["1", "3"], "3")]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import count_rows, rounded_rating
+from reviewlens.functions import count_rows, rounded_ratio, rounded_rating
 from reviewlens.operators.filters import filter_not_null
 from reviewlens.operators.duckdb_sql import AVG_RATING, half_up
 
@@ -274,9 +274,7 @@ def vine_ratings(reviews: DataFrame) -> DataFrame:
         .agg(
             count_rows(),
             rounded_rating(),
-            F.round(F.try_divide(F.sum("helpful_votes"), F.sum("total_votes")), 4).alias(
-                "helpful_ratio"
-            ),
+            rounded_ratio(F.sum("helpful_votes"), F.sum("total_votes")).alias("helpful_ratio"),
         )
         .orderBy("vine")
     )

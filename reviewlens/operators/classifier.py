@@ -13,7 +13,6 @@ training label.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,8 +21,6 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 HOLDOUT_BUCKETS = 5
 NUM_FEATURES = 1 << 14
 MAX_ITER = 10
@@ -33,21 +30,21 @@ MAX_ITER = 10
 class ClassifierResult:
     """Scored reviews, the fitted model and its held-out evaluation.
 
-    ``predictions`` and ``metrics`` read a cached table of distinct
+    ``predictions`` and ``metrics`` read a cached table of featurised
     headlines; call :meth:`release` once they have been consumed.
     """
 
     predictions: DataFrame
     model: PipelineModel
     metrics: DataFrame
-    headlines: DataFrame
+    features: DataFrame
 
     def release(self) -> None:
-        """Drop the cached headlines; later reads recompute them from the source."""
-        self.headlines.unpersist()
+        """Drop the cached features; later reads recompute them from the source."""
+        self.features.unpersist()
 
 
-def _pipeline() -> Pipeline:
+def _featurizer() -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(
@@ -57,13 +54,6 @@ def _pipeline() -> Pipeline:
                 toLowercase=True,
             ),
             HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES),
-            LogisticRegression(
-                featuresCol="features",
-                labelCol="label",
-                family="multinomial",
-                maxIter=MAX_ITER,
-                regParam=0.001,
-            ),
         ]
     )
 
@@ -74,21 +64,39 @@ def headline_rating_classifier(reviews: DataFrame, seed: int = 42) -> Classifier
     ``predictions`` has one row per distinct review_id with a non-null
     headline.  ``metrics`` is one row: training and held-out sizes, held-out
     accuracy, the most common training label and its held-out accuracy.
+    Headlines are tokenised and hashed once; training, evaluation and
+    scoring all read the cached sparse features.
     """
     headlines = (
         reviews.where(F.col("review_headline").isNotNull())
         .select("review_id", "review_headline", "star_rating")
         .dropDuplicates(["review_id"])
-        .persist()
     )
-    labelled = headlines.where(F.col("star_rating").between(1, 5)).withColumn(
-        "label", (F.col("star_rating") - 1).cast("double")
+    featurizer = _featurizer().fit(headlines)
+    features = (
+        featurizer.transform(headlines)
+        .select(
+            "review_id",
+            F.when(F.col("star_rating").between(1, 5), F.col("star_rating") - 1)
+            .cast("double")
+            .alias("label"),
+            "features",
+        )
+        .persist()
     )
+    labelled = features.where(F.col("label").isNotNull())
     held_out = F.pmod(F.xxhash64(F.lit(seed), F.col("review_id")), F.lit(HOLDOUT_BUCKETS)) == 0
     train = labelled.where(~held_out)
     test = labelled.where(held_out)
 
-    model = _pipeline().fit(train)
+    classifier = LogisticRegression(
+        featuresCol="features",
+        labelCol="label",
+        family="multinomial",
+        maxIter=MAX_ITER,
+        regParam=0.001,
+    ).fit(train)
+    model = PipelineModel(stages=[*featurizer.stages, classifier])
 
     # Scalar subqueries: both are single values computed next to the evaluation.
     majority = (
@@ -97,7 +105,7 @@ def headline_rating_classifier(reviews: DataFrame, seed: int = 42) -> Classifier
     )
     n_train = train.select(F.count(F.lit(1))).scalar()
     metrics = (
-        model.transform(test)
+        classifier.transform(test)
         .agg(
             F.count(F.lit(1)).alias("n_test"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
@@ -111,9 +119,9 @@ def headline_rating_classifier(reviews: DataFrame, seed: int = 42) -> Classifier
             "baseline_accuracy",
         )
     )
-    predictions = model.transform(headlines).select(
+    predictions = classifier.transform(features).select(
         "review_id", (F.col("prediction") + 1).cast("int").alias("predicted_rating")
     )
     return ClassifierResult(
-        predictions=predictions, model=model, metrics=metrics, headlines=headlines
+        predictions=predictions, model=model, metrics=metrics, features=features
     )

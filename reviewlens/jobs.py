@@ -22,6 +22,7 @@ from reviewlens.operators import (
     quality,
     ratings,
     sampling,
+    sketches,
     text,
     trips,
     votes,
@@ -120,6 +121,16 @@ def marketplace_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.marketplace_overview(_reviews(spark, data_dir))
 
 
+def daily_category_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review day and category, mergeable sketches of distinct products and customers."""
+    return sketches.daily_category_sketches(_reviews(spark, data_dir))
+
+
+def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products and customers per category, from unioned daily sketches."""
+    return sketches.category_reach(sketches.daily_category_sketches(_reviews(spark, data_dir)))
+
+
 # Ratings.
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.operators import customers, overview, products, ratings, votes
 from reviewlens.plans import sql
@@ -247,3 +248,30 @@ def test_customer_rating_bias_edge(edge):
     # Customer 1 rated P1 (5 and 4, P1 mean 4.5); customer 2 rated P2 once (5, P2 mean 5);
     # customer 3 rated P3 (4, mean 4); customer 4 has no rated review.
     assert got == {1: (2, 4.5, 4.5, 0.0), 2: (1, 5.0, 5.0, 0.0), 3: (1, 4.0, 4.0, 0.0)}
+
+
+def test_category_reach_from_daily_sketches(spark, sf001, duck_sf001):
+    import datetime as dt
+
+    from reviewlens.operators import sketches
+    from reviewlens.sources.parquet import read_reviews
+
+    daily = sketches.daily_category_sketches(read_reviews(spark, f"{sf001}/product_reviews.parquet")).cache()
+    got = {r.product_category: r for r in sketches.category_reach(daily).collect()}
+    exact = duck_sf001.execute("""
+        SELECT decode(product_category), count(*), count(DISTINCT product_id), count(DISTINCT customer_id)
+        FROM product_reviews WHERE product_category IS NOT NULL GROUP BY 1
+    """).fetchall()
+    assert len(got) == len(exact)
+    for cat, n, products, customers_ in exact:
+        row = got[cat]
+        assert row.n_reviews == n
+        for est, true in ((row.n_products, products), (row.n_customers, customers_)):
+            assert abs(est - true) <= max(1, 0.05 * true)
+    span = sketches.category_reach(daily, dt.date(2015, 3, 1), dt.date(2015, 3, 31))
+    in_span = duck_sf001.execute("""
+        SELECT count(*) FROM product_reviews WHERE product_category IS NOT NULL
+        AND review_date BETWEEN DATE '2015-03-01' AND DATE '2015-03-31'
+    """).fetchone()[0]
+    assert span.agg(F.sum("n_reviews")).first()[0] == in_span
+    daily.unpersist()

@@ -555,14 +555,18 @@ def streaming_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted star rating of every review with a headline; logs held-out accuracy."""
+    """Predicted star rating of every review with a headline, stored; logs held-out accuracy."""
     result = classifier.headline_rating_classifier(_reviews(spark, data_dir))
-    m = result.metrics.first()
-    log.info(
-        "held-out accuracy %.4f on %d reviews; majority label %s scores %.4f",
-        m.accuracy or 0.0,
-        m.n_test,
-        m.majority_label,
-        m.baseline_accuracy or 0.0,
-    )
-    return result.predictions
+    try:
+        m = result.metrics.first()
+        log.info(
+            "held-out accuracy %.4f on %d reviews; majority label %s scores %.4f",
+            m.accuracy or 0.0,
+            m.n_test,
+            m.majority_label,
+            m.baseline_accuracy or 0.0,
+        )
+        target = f"{run_dir(spark, 'headline_rating_classifier')}/predictions"
+        return replace_parquet(result.predictions, target)
+    finally:
+        result.release()

@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m reviewlens JOB DATA_DIR [--output PATH] [--show N]
-    spark-submit --py-files reviewlens.zip -m reviewlens JOB DATA_DIR --output PATH
+    spark-submit --py-files reviewlens.zip reviewlens/__main__.py JOB DATA_DIR --output PATH
 
 With ``--output`` the result is stored as Parquet at PATH through the safe
 replace (the previous table is kept aside); otherwise the first rows are

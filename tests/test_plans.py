@@ -31,3 +31,29 @@ def test_reports_use_no_python(spark, sf001):
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInArrow" not in plan, name
 
 
+
+
+def test_grouped_reports_combine_before_the_shuffle(spark, sf001):
+    """Each shuffle of a grouped report carries partial aggregates, never raw rows."""
+    from reviewlens.operators.quality import dedupe_reviews
+
+    reports = {
+        name: getattr(jobs, name)(spark, sf001)
+        for name in (
+            "category_ratings", "rating_distribution", "top_categories", "top_products",
+            "product_rating_summary", "customer_activity_summary", "all_customer_review_counts",
+            "marketplace_overview", "category_helpfulness", "trips_by_pickup_zone",
+            "customer_rating_bias",
+        )
+    }
+    reports["dedupe_reviews"] = dedupe_reviews(jobs.decode_review_text(spark, sf001))
+    for name, df in reports.items():
+        lines = _plan(df).splitlines()
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert exchanges, name
+        for i in exchanges:
+            below = lines[i + 1] if i + 1 < len(lines) else ""
+            assert "Aggregate" in below and ("partial_" in below or "merge_" in below or "keys=" in below), (
+                name,
+                below,
+            )

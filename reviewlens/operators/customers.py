@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import count_rows, rounded_rating
 from reviewlens.operators.duckdb_sql import AVG_RATING
 from reviewlens.operators.filters import filter_not_null
+from reviewlens.operators.joins import MAX_BROADCAST_ROWS, join_small_side
 
 
 def all_customer_review_counts(reviews: DataFrame) -> DataFrame:
@@ -145,7 +146,9 @@ FROM m
 """
 
 
-def customer_rating_bias(reviews: DataFrame) -> DataFrame:
+def customer_rating_bias(
+    reviews: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """How each customer's ratings compare with the mean rating of the products they rated.
 
     One row per customer with at least one rated review of a known product:
@@ -155,9 +158,9 @@ def customer_rating_bias(reviews: DataFrame) -> DataFrame:
 
     Reviews are first reduced to one partial row per (customer, product), so
     a product reviewed by many customers contributes one row per customer,
-    not per review.  Joining those rows to the per-product means is the one
-    step keyed by a possibly hot product; it is a plain equi-join, which
-    adaptive execution splits when one product's partition is skewed.
+    not per review.  The per-product means are broadcast when there are at
+    most ``max_broadcast_rows`` products; beyond that the join shuffles, and
+    adaptive execution splits a hot product's partition.
     """
     rated = reviews.where(
         F.col("star_rating").isNotNull()
@@ -173,7 +176,13 @@ def customer_rating_bias(reviews: DataFrame) -> DataFrame:
         F.sum("star_rating").alias("rating_sum"), F.count(F.lit(1)).alias("n")
     )
     per_customer = (
-        pairs.join(product_means, "product_id")
+        join_small_side(
+            pairs,
+            product_means.withColumnRenamed("product_id", "mean_product_id"),
+            lambda p, m: p["product_id"] == m["mean_product_id"],
+            "inner",
+            max_broadcast_rows,
+        )
         .groupBy("customer_id")
         .agg(
             F.sum("n").alias("n_rated"),

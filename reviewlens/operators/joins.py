@@ -1,0 +1,36 @@
+"""Joins against a side that is usually small.
+
+Spark's static planner broadcasts by an estimated size, and adaptive
+execution can switch a shuffle join to a broadcast only after both sides'
+shuffles have started, so the large side may already be shuffled for
+nothing.  ``join_small_side`` settles the question first: it reads at most
+``max_rows + 1`` rows of the small side.  When the side fits, those rows are
+broadcast and the large side is never shuffled; when it does not, the join
+is left to Spark as a shuffle join (with adaptive skew splitting).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a small side may hold to be broadcast; with the narrow rows used
+# here that is a few megabytes per executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def join_small_side(
+    large: DataFrame,
+    small: DataFrame,
+    on: Callable[[DataFrame, DataFrame], Column],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``large`` to ``small`` on ``on(large, small)``, broadcasting ``small`` only if it is proven small."""
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        local = large.sparkSession.createDataFrame(rows, small.schema)
+        return large.join(F.broadcast(local), on(large, local), how)
+    return large.join(small, on(large, small), how)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.joins import MAX_BROADCAST_ROWS, join_small_side
+
 # The month a trip file covers: [PERIOD_START, PERIOD_END) in local time.
 PERIOD_START = "2023-01-01 00:00:00"
 PERIOD_END = "2023-02-01 00:00:00"
@@ -152,7 +154,12 @@ def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def fare_outliers(trips: DataFrame, factor: float = 20.0, accuracy: int = 10000) -> DataFrame:
+def fare_outliers(
+    trips: DataFrame,
+    factor: float = 20.0,
+    accuracy: int = 10000,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Trips with a negative fare (refunds) or a fare over ``factor`` times their rate code's median.
 
     Returns every such trip, all columns, with ``median_fare`` of its rate
@@ -161,9 +168,9 @@ def fare_outliers(trips: DataFrame, factor: float = 20.0, accuracy: int = 10000)
     via ``percentile_approx``, so a handful of wild fares cannot move them.
 
     The per-rate-code table holds one row per code while one code holds most
-    trips, so the join must not shuffle trips by rate code: adaptive
-    execution measures the small side and broadcasts it, and falls back to a
-    skew-split shuffle join if it were ever large.
+    trips, so the join must not shuffle trips by rate code: the medians are
+    counted and broadcast when they are few (they always are for rate codes),
+    with a shuffle join beyond ``max_broadcast_rows``.
     """
     medians = (
         trips.where(F.col("fare_amount") > 0)
@@ -174,11 +181,15 @@ def fare_outliers(trips: DataFrame, factor: float = 20.0, accuracy: int = 10000)
     reason = F.when(fare < 0, "negative_fare").when(
         fare > F.lit(factor) * F.col("median_fare"), "extreme_fare"
     )
+    joined = join_small_side(
+        trips,
+        medians,
+        lambda t, m: t["ratecode_id"].eqNullSafe(m["median_ratecode_id"]),
+        "left",
+        max_broadcast_rows,
+    )
     return (
-        trips.join(
-            medians, trips["ratecode_id"].eqNullSafe(medians["median_ratecode_id"]), "left"
-        )
-        .drop("median_ratecode_id")
+        joined.drop("median_ratecode_id")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
     )

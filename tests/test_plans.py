@@ -57,3 +57,19 @@ def test_grouped_reports_combine_before_the_shuffle(spark, sf001):
                 name,
                 below,
             )
+
+
+def test_small_sides_are_broadcast_only_when_counted_small(spark, sf001):
+    from reviewlens.operators import customers, trips
+    from reviewlens.sources.parquet import read_reviews, read_trips
+    from tests.helpers import bag
+
+    trips_df = read_trips(spark, f"{sf001}/taxi_trips.parquet")
+    small = trips.fare_outliers(trips_df)
+    assert "BroadcastHashJoin" in _plan(small) or "BroadcastNestedLoopJoin" in _plan(small)
+    large = trips.fare_outliers(trips_df, max_broadcast_rows=1)
+    assert bag(small.collect()) == bag(large.collect())
+    reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
+    assert bag(customers.customer_rating_bias(reviews).collect()) == bag(
+        customers.customer_rating_bias(reviews, max_broadcast_rows=1).collect()
+    )

@@ -20,6 +20,7 @@ from reviewlens.sources.landing import (
     chosen_fetches,
     decode_fetch_rows,
     paths_without_usable_copy,
+    pick_fetches,
 )
 from reviewlens.sources.parquet import read_reviews, read_trips
 
@@ -196,7 +197,6 @@ def assemble_review_dataset(landing: DataFrame, output_path: str) -> DataFrame:
                 ", ".join(shown),
                 " ..." if n_missing > len(shown) else "",
             )
-        picked = landing.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-        return replace_parquet(decode_fetch_rows(picked), output_path)
+        return replace_parquet(decode_fetch_rows(pick_fetches(landing, chosen)), output_path)
     finally:
         audit.unpersist()

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.session import path_exists
-from reviewlens.sources.landing import audit_fetches, decode_fetch_rows
+from reviewlens.operators.joins import join_small_side
+from reviewlens.sources.landing import audit_fetches, decode_fetch_rows, pick_fetches
 from reviewlens.sources.parquet import REVIEW_COLUMNS
 
 
@@ -86,7 +87,7 @@ def _ingest_batch(rows_path: str, registry_path: str):
             if picks.isEmpty():
                 return
             token = f"{batch_id}-{uuid.uuid4().hex}"
-            chosen = batch.join(picks.select("fetch_id"), "fetch_id", "left_semi")
+            chosen = pick_fetches(batch, picks)
             decode_fetch_rows(chosen).withColumn("write_token", F.lit(token)).write.mode(
                 "append"
             ).parquet(rows_path)
@@ -103,11 +104,19 @@ def current_reviews(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows of each path's current pick, from exactly one committed write of that fetch."""
     picks = _current_picks(registry).select("path", "fetch_id")
     one_write = registry.groupBy("fetch_id").agg(F.min("write_token").alias("write_token"))
-    return (
-        rows.join(picks, ["path", "fetch_id"], "left_semi")
-        .join(one_write, ["fetch_id", "write_token"], "left_semi")
-        .select("path", "fetch_id", *REVIEW_COLUMNS)
+    current = join_small_side(
+        rows,
+        picks.select(F.col("path").alias("pick_path"), F.col("fetch_id").alias("pick_fetch_id")),
+        lambda r, p: (r["path"] == p["pick_path"]) & (r["fetch_id"] == p["pick_fetch_id"]),
+        "left_semi",
     )
+    current = join_small_side(
+        current,
+        one_write.select(F.col("fetch_id").alias("w_fetch_id"), F.col("write_token").alias("w_token")),
+        lambda r, w: (r["fetch_id"] == w["w_fetch_id"]) & (r["write_token"] == w["w_token"]),
+        "left_semi",
+    )
+    return current.select("path", "fetch_id", *REVIEW_COLUMNS)
 
 
 def streaming_review_ingest(

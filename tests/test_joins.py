@@ -1,0 +1,29 @@
+"""The count-checked broadcast join gives the same rows on both of its paths."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from reviewlens.operators.joins import join_small_side
+from tests.helpers import bag
+
+
+def _on(large, small):
+    return large["k"] == small["sk"]
+
+
+def test_both_paths_agree(spark):
+    large = spark.range(2000).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    small = spark.range(0, 60, 3).select(F.col("id").alias("sk"), (F.col("id") * 10).alias("w"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        broadcast = join_small_side(large, small, _on, how, max_rows=100)
+        shuffled = join_small_side(large, small, _on, how, max_rows=5)
+        assert bag(broadcast.collect()) == bag(shuffled.collect()), how
+    assert "Broadcast" in join_small_side(large, small, _on, "inner", 100)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_empty_small_side(spark):
+    large = spark.range(10).select(F.col("id").alias("k"))
+    small = spark.range(0).select(F.col("id").alias("sk"))
+    assert join_small_side(large, small, _on, "inner").count() == 0
+    assert join_small_side(large, small, _on, "left_anti").count() == 10

@@ -63,7 +63,6 @@ def category_spelling_variants(reviews: DataFrame) -> DataFrame:
             F.sum("n_reviews").alias("n_reviews"),
         )
         .where(F.col("n_spellings") > 1)
-        .orderBy("category_key")
     )
 
 

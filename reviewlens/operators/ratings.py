@@ -132,9 +132,6 @@ def rating_distribution_by_category(reviews: DataFrame) -> DataFrame:
     return (
         reviews.groupBy("product_category", "star_rating")
         .agg(count_rows())
-        .orderBy(
-            F.asc_nulls_first("product_category"), F.asc_nulls_first("star_rating")
-        )
     )
 
 
@@ -154,7 +151,6 @@ def verified_ratings_by_category(reviews: DataFrame) -> DataFrame:
         )
         .groupBy("product_category", "verified_purchase")
         .agg(count_rows(), rounded_rating())
-        .orderBy("product_category", "verified_purchase")
     )
 
 
@@ -176,7 +172,6 @@ def monthly_category_ratings(reviews: DataFrame) -> DataFrame:
         filter_not_null(reviews, "product_category")
         .groupBy(F.trunc("review_date", "month").alias("month"), "product_category")
         .agg(count_rows(), rounded_rating())
-        .orderBy("month", "product_category")
     )
 
 
@@ -199,7 +194,6 @@ def daily_review_counts(reviews: DataFrame) -> DataFrame:
             F.count("star_rating").alias("n_rated"),
             rounded_rating(),
         )
-        .orderBy("review_date")
     )
 
 
@@ -220,7 +214,6 @@ def marketplace_overview(reviews: DataFrame) -> DataFrame:
             F.count_distinct("product_id").alias("n_products"),
             rounded_rating(),
         )
-        .orderBy("marketplace")
     )
 
 
@@ -276,7 +269,6 @@ def vine_ratings(reviews: DataFrame) -> DataFrame:
             rounded_rating(),
             rounded_ratio(F.sum("helpful_votes"), F.sum("total_votes")).alias("helpful_ratio"),
         )
-        .orderBy("vine")
     )
 
 

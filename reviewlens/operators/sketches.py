@@ -51,5 +51,4 @@ def category_reach(
             F.hll_sketch_estimate(F.hll_union_agg("products_sketch", True)).alias("n_products"),
             F.hll_sketch_estimate(F.hll_union_agg("customers_sketch", True)).alias("n_customers"),
         )
-        .orderBy("product_category")
     )

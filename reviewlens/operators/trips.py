@@ -78,7 +78,6 @@ def daily_trip_counts(trips: DataFrame) -> DataFrame:
             F.sum("fare_amount").alias("total_fare"),
         )
         .withColumn("avg_fare", F.col("total_fare") / F.col("n_trips"))
-        .orderBy("pickup_date")
     )
 
 

@@ -156,7 +156,7 @@ def category_helpfulness(reviews: DataFrame) -> DataFrame:
     )
     return sums.withColumn(
         "helpful_ratio", rounded_ratio(F.col("helpful_sum"), F.col("total_sum"))
-    ).orderBy("product_category")
+    )
 
 
 CATEGORY_HELPFULNESS_DUCKDB = f"""

@@ -465,6 +465,11 @@ def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.daily_trip_counts(_trips(spark, data_dir))
 
 
+def trips_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean fare per weekday and hour of pickup."""
+    return trips.trips_by_pickup_hour(_trips(spark, data_dir))
+
+
 def trips_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows outside January 2023 or ending before they start."""
     return trips.trips_outside_period(_trips(spark, data_dir))

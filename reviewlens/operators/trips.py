@@ -133,6 +133,22 @@ GROUP BY pu_location_id
 TRIP_COUNT_DUCKDB = "SELECT count(*) AS n_rows FROM taxi_trips"
 
 
+def trips_by_pickup_hour(trips: DataFrame) -> DataFrame:
+    """Trips and mean fare per weekday (1 Monday to 7 Sunday) and hour of pickup, local wall-clock time."""
+    pickup = F.col("pickup_datetime")
+    return trips.groupBy(
+        (F.weekday(pickup) + 1).alias("weekday"), F.hour(pickup).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n_trips"), F.avg("fare_amount").alias("avg_fare"))
+
+
+TRIPS_BY_PICKUP_HOUR_DUCKDB = """
+SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS weekday, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS n_trips, avg(fare_amount) AS avg_fare
+FROM taxi_trips
+GROUP BY 1, 2
+"""
+
+
 def approx_fare_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Trip count and approximate fare percentiles (50, 90, 99) per passenger count.
 

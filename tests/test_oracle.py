@@ -52,6 +52,7 @@ CASES = [
     (jobs.daily_trip_counts, trips.DAILY_TRIP_COUNTS_DUCKDB),
     (jobs.trips_outside_period, trips.TRIPS_OUTSIDE_PERIOD_DUCKDB),
     (jobs.trips_by_pickup_zone, trips.TRIPS_BY_PICKUP_ZONE_DUCKDB),
+    (jobs.trips_by_pickup_hour, trips.TRIPS_BY_PICKUP_HOUR_DUCKDB),
     (jobs.product_title_variants, products.PRODUCT_TITLE_VARIANTS_DUCKDB),
     (jobs.category_spelling_variants, quality.CATEGORY_SPELLING_VARIANTS_DUCKDB),
     (jobs.category_rating_trend, ratings.CATEGORY_RATING_TREND_DUCKDB),

@@ -202,6 +202,11 @@ def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.review_length_by_rating(_reviews(spark, data_dir))
 
 
+def copied_review_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review bodies that appear word for word under more than one review."""
+    return text.copied_review_bodies(_reviews(spark, data_dir))
+
+
 # Products.
 
 

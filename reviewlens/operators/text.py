@@ -35,3 +35,33 @@ def review_length_by_rating(reviews: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("star_rating"))
     )
+
+
+def copied_review_bodies(reviews: DataFrame) -> DataFrame:
+    """Review bodies that appear word for word under more than one review_id.
+
+    One row per such body: its SHA-256 (``body_hash``), its length in
+    characters, the number of distinct reviews and customers carrying it,
+    and the lowest review_id as an example.  Blank bodies are left out;
+    re-delivered copies of one review count once.
+
+    Grouping is by the hash of the whole text, so the shuffle carries
+    32-byte keys rather than texts, and each group combines on the map side.
+    """
+    body = F.col("review_body")
+    keyed = reviews.where(body.isNotNull() & (F.length(F.trim(body)) > 0)).select(
+        "review_id",
+        "customer_id",
+        F.sha2(body, 256).alias("body_hash"),
+        F.length(body).alias("body_chars"),
+    )
+    return (
+        keyed.groupBy("body_hash")
+        .agg(
+            F.max("body_chars").alias("body_chars"),
+            F.count_distinct("review_id").alias("n_reviews"),
+            F.count_distinct("customer_id").alias("n_customers"),
+            F.min("review_id").alias("example_review_id"),
+        )
+        .where(F.col("n_reviews") > 1)
+    )

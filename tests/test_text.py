@@ -77,3 +77,26 @@ def test_word_count_edge_cases(spark):
     )
     got = [r[0] for r in df.select(text.word_count()).collect()]
     assert got == [0, 0, 2, 3, 3, None]
+
+
+def test_copied_review_bodies_match_python(spark, sf001):
+    import hashlib
+
+    table = pq.read_table(
+        f"{sf001}/product_reviews.parquet", columns=["review_id", "customer_id", "review_body"]
+    ).to_pylist()
+    groups: dict = {}
+    for r in table:
+        body = r["review_body"]
+        if body is None or body.strip(b" ") == b"":
+            continue
+        ids, customers = groups.setdefault(hashlib.sha256(body).hexdigest(), (set(), set()))
+        ids.add(r["review_id"].decode())
+        if r["customer_id"] is not None:
+            customers.add(r["customer_id"])
+    want = {h: (len(i), len(c), min(i)) for h, (i, c) in groups.items() if len(i) > 1}
+    got = {
+        r.body_hash: (r.n_reviews, r.n_customers, r.example_review_id)
+        for r in jobs.copied_review_bodies(spark, sf001).collect()
+    }
+    assert got == want and len(want) > 0

@@ -2,18 +2,20 @@
 
 from reviewlens.sources.parquet import (
     REVIEW_COLUMNS,
+    footer_schema,
     read_reviews,
-    scan_binary_as_string,
     read_trips,
+    scan_binary_as_string,
     scan_parquet,
     text_schema,
 )
 
 __all__ = [
     "REVIEW_COLUMNS",
+    "footer_schema",
     "read_reviews",
-    "scan_binary_as_string",
     "read_trips",
+    "scan_binary_as_string",
     "scan_parquet",
     "text_schema",
 ]

@@ -1,0 +1,20 @@
+"""Intermediate tables in the session's shared working folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from reviewlens.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared working folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only its running tasks, and Spark knows the table's real
+    size when it chooses a join.  The files stay until the folder's owner
+    clears it, because the returned DataFrame reads them lazily.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

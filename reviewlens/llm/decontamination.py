@@ -8,12 +8,11 @@ eight times as many bins as the document has shingles, and the signature holds
 the smallest hash of each bin.  A shared shingle is then nearly always its
 bin's smallest hash, whatever the document's length.
 
-1. Items are signed once for every size class that occurs.
-2. A bit field of fixed size tells which hashes occur in any item signature.
-   It lets each task drop nearly all of a document's signature on the spot.
-3. What is left is joined to the item signatures.  Documents that share at
-   least half the required share of an item's bins become candidates.
-4. Candidates are read again and verified on the shingles themselves.
+1. A bit field of fixed size tells which hashes occur in any item.  It lets
+   each task drop nearly all of a document's signature on the spot.
+2. What is left is joined to the items' hashes.  Documents whose signature
+   meets at least half the required share of an item become candidates.
+3. Candidates are read again and verified on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from reviewlens.llm.words import LOWER, hashes, shingles, utf8
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
 BINS_PER_SHINGLE = 8
 FILTER_BITS = 1 << 23
-MAX_CLASS = 40
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -40,7 +38,7 @@ def plain_words(text: bytes) -> list[bytes]:
 
 def size_class(found: np.ndarray) -> int:
     """The power of two that holds this many distinct shingles."""
-    return min(max(len(found) - 1, 0).bit_length(), MAX_CLASS)
+    return max(len(found) - 1, 0).bit_length()
 
 
 def signature(found: np.ndarray, size: int) -> np.ndarray:
@@ -50,7 +48,7 @@ def signature(found: np.ndarray, size: int) -> np.ndarray:
 
 
 def _item_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """``item_id, words, shingle``: the distinct shingles of every item and their length in words."""
+    """``item_id, words, shingle, hash``: the distinct shingles of every item and their length in words."""
 
     @F.arrow_udf("struct<words: bigint, shingles: array<binary>>")
     def column(texts: pa.Array) -> pa.Array:
@@ -67,33 +65,15 @@ def _item_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
         items.select("item_id", column("text").alias("s"))
         .select("item_id", "s.words", F.explode("s.shingles").alias("shingle"))
         .distinct()
+        .withColumn("hash", F.xxhash64("shingle"))
     )
 
 
-def _signed_items(parts: DataFrame, classes: list[int]) -> DataFrame:
-    """``item_id, words, size, hash, bins``: each item's signature in every size class."""
-
-    @F.arrow_udf("array<struct<size: bigint, hash: array<bigint>>>")
-    def column(items: pa.Array) -> pa.Array:
-        out = []
-        for item in items.to_pylist():
-            found = np.unique(hashes(item))
-            out.append([{"size": c, "hash": signature(found, c).view(np.int64).tolist()} for c in classes])
-        return pa.array(out, pa.list_(pa.struct([("size", pa.int64()), ("hash", pa.list_(pa.int64()))])))
-
-    return (
-        parts.groupBy("item_id", "words")
-        .agg(F.collect_set("shingle").alias("shingles"))  # the shingles of one item
-        .select("item_id", "words", F.explode(column("shingles")).alias("s"))
-        .select("item_id", "words", "s.size", F.size("s.hash").alias("bins"), F.explode("s.hash").alias("hash"))
-    )
-
-
-def _bit_field(signed: DataFrame) -> np.ndarray:
+def _bit_field(parts: DataFrame) -> np.ndarray:
     """A field of ``FILTER_BITS`` bits, set where some item hash falls."""
     slot = F.col("hash").bitwiseAND(FILTER_BITS - 1)
     rows = (
-        signed.select(F.shiftright(slot, 5).alias("at"), F.expr("1L << int(hash & 31)").alias("bit"))
+        parts.select(F.shiftright(slot, 5).alias("at"), F.expr("1L << int(hash & 31)").alias("bit"))
         .groupBy("at")
         .agg(F.bit_or("bit").alias("bits"))
         .toPandas()  # FILTER_BITS / 32 rows at most
@@ -122,11 +102,11 @@ def find_benchmark_items(
     parts = stored(_item_shingles(items.where("item_id is not null"), shingle_words), "item-shingles")
     # Shingle lengths: the full one, and those of items too short for it (fewer than shingle_words).
     lengths = sorted(r["words"] for r in parts.select("words").distinct().collect())
-    signed = stored(_signed_items(parts, list(range(MAX_CLASS + 1))), "item-signatures")
+    sizes = parts.groupBy("item_id", "words").agg(F.count("*").alias("n_shingles"))
     # Four bytes for every 32 hashes, the same for every benchmark and corpus.
-    field = spark.sparkContext.broadcast(_bit_field(signed))
+    field = spark.sparkContext.broadcast(_bit_field(parts))
 
-    @F.arrow_udf("array<struct<words: bigint, size: bigint, hash: bigint>>")
+    @F.arrow_udf("array<struct<words: bigint, hash: bigint>>")
     def matching(texts: pa.Array) -> pa.Array:
         bits = field.value
         rows = []
@@ -137,25 +117,23 @@ def find_benchmark_items(
                 if len(words) < n:
                     continue
                 own = np.unique(hashes(shingles(words, n)))
-                size = size_class(own)
-                signs = signature(own, size)
+                signs = signature(own, size_class(own))
                 at = (signs & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                 maybe = (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1
-                found += [
-                    {"words": n, "size": size, "hash": h} for h in signs[maybe == 1].view(np.int64).tolist()
-                ]
+                found += [{"words": n, "hash": h} for h in signs[maybe == 1].view(np.int64).tolist()]
             rows.append(found)
-        kind = pa.struct([("words", pa.int64()), ("size", pa.int64()), ("hash", pa.int64())])
+        kind = pa.struct([("words", pa.int64()), ("hash", pa.int64())])
         return pa.array(rows, pa.list_(kind))
 
     candidates = stored(
         docs.select("doc_id", F.explode(matching("text")).alias("s"))
         .select("doc_id", "s.*")
         .distinct()
-        .join(signed, ["words", "size", "hash"])
-        .groupBy("doc_id", "item_id", "words", "size", "bins")
+        .join(parts.drop("shingle"), ["words", "hash"])
+        .groupBy("doc_id", "item_id", "words")
         .agg(F.count("*").alias("met"))
-        .where(F.col("met") >= F.col("bins") * (containment / 2))
+        .join(sizes, ["item_id", "words"])
+        .where(F.col("met") >= F.col("n_shingles") * (containment / 2))
         .select("doc_id", "item_id")
         .distinct(),
         "benchmark-candidates",
@@ -173,7 +151,6 @@ def find_benchmark_items(
             rows.append([found[i] for i in np.flatnonzero(maybe)])
         return pa.array(rows, pa.list_(pa.binary()))
 
-    sizes = parts.groupBy("item_id", "words").agg(F.count("*").alias("n_shingles"))
     held = (
         docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", F.xxhash64("text").alias("copy"), F.explode(all_shingles("text")).alias("shingle"))

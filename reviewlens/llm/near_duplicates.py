@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.storage import stored
+from reviewlens.llm.storage import long_array, stored
 from reviewlens.llm.words import LOWER, hashes, shingles, utf8
 
 BITS = 64
@@ -153,7 +153,7 @@ def _flips(bits: list[int], most: int) -> list[int]:
 
 def _around(column, masks: list[int]):
     """Explode ``column`` into itself combined with each mask."""
-    return F.explode(F.transform(F.lit(masks).cast("array<long>"), lambda m: column.bitwiseXOR(m)))
+    return F.explode(F.transform(long_array(masks), lambda m: column.bitwiseXOR(m)))
 
 
 def link_fingerprints(
@@ -205,8 +205,12 @@ def link_fingerprints(
         .distinct()
     )
     met = stored(met, "fingerprint-pairs")
+    pairs = met.where("other is not null")
     crowded = met.where("other is null").select("fp")
-    around = crowded.select("fp", _around(F.col("fp"), _flips(list(range(BITS)), (max_bits + 1) // 2)).alias("value"))
+    if crowded.isEmpty():
+        return pairs.toDF("a", "b")
+    masks = _flips(list(range(BITS)), (max_bits + 1) // 2)
+    around = crowded.select("fp", _around(F.col("fp"), masks).alias("value"))
     lowest = around.groupBy("value").agg(F.min("fp").alias("other"), F.max("fp").alias("most")).where("other < most")
     star = (
         around.join(lowest, "value")
@@ -214,10 +218,7 @@ def link_fingerprints(
         .select("fp", "other")
         .distinct()
     )
-    pairs = met.where("other is not null")
-    if not crowded.isEmpty():
-        pairs = pairs.union(star)
-    return pairs.toDF("a", "b")
+    return pairs.union(star).toDF("a", "b")
 
 
 def near_duplicate_groups(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.decontamination import find_benchmark_items
 from reviewlens.llm.html_text import visible_text
+from reviewlens.llm.language_model import score_documents
 from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_duplicates import near_duplicate_groups
 from reviewlens.llm.quality import judge_quality
@@ -96,3 +97,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fingerprint of every document and the near-duplicate group it belongs to."""
     return near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How predictable every document is from the n-grams of all the others."""
+    return score_documents(table(spark, sf_dir, "documents"))

@@ -1,8 +1,9 @@
-"""Intermediate tables in the session's shared working folder."""
+"""Intermediate tables in the session's shared working folder, and long lists in a plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewlens.session import run_dir
 
@@ -18,3 +19,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def long_array(values: list[int]):
+    """A constant array column; given as one text, since a plan is slow with an expression per value."""
+    text = F.lit(",".join(map(str, values)))
+    return F.split(text, ",").cast("array<bigint>") if values else F.array().cast("array<bigint>")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import stored
+from reviewlens.llm.storage import long_array, stored
 from reviewlens.llm.words import LOWER, hashes, utf8
 
 # Lower-cases A-Z and turns every other ASCII character but digits into a space.
@@ -130,7 +130,7 @@ def fit_toxicity_model(
     kept = (
         terms.select(
             "doc_id", "label",
-            F.array_intersect("terms", F.lit(chosen.tolist()).cast("array<bigint>")).alias("terms"),
+            F.array_intersect("terms", long_array(chosen.tolist())).alias("terms"),
         )
         .orderBy("doc_id", "label")
         .limit(max_labelled)

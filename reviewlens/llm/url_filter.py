@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import stored
+from reviewlens.llm.storage import long_array, stored
 
 RULE_SCHEMA = "host string, path string, verdict string"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,7 +79,7 @@ class BloomLevel:
 
     def holds(self, key):
         """Whether the filter holds ``key``; true for all encoded keys and a few others."""
-        words = F.lit(self.words).cast("array<bigint>")
+        words = long_array(self.words)
 
         def is_set(place):
             word = F.get(words, F.shiftright(place, 6).cast("int"))

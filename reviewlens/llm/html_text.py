@@ -29,6 +29,7 @@ GAPS = dict.fromkeys(
 OWN_LAYOUT = frozenset("li blockquote dd table tr td th caption".split())
 # A start tag ends these elements, looking outwards up to the nearest of the fences.
 CELLS, ROWS, GROUPS = {"td", "th"}, {"tr"}, {"thead", "tbody", "tfoot"}
+TABLE_PARTS = CELLS | ROWS | GROUPS | {"caption"}
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
@@ -151,6 +152,8 @@ class Renderer:
         return self.open[0].flow.text().strip("\n")
 
     def start_tag(self, tag: str, attributes: str = "") -> None:
+        if tag in TABLE_PARTS and not self.tags["table"]:
+            return
         if tag in IMPLIED_ENDS:
             self._end_implied(*IMPLIED_ENDS[tag])
         elif tag in GAPS and self.tags["p"]:
@@ -221,13 +224,10 @@ class Renderer:
                 parent.rows.append([text, *[""] * (element.span - 1)])
             elif tag == "tr":
                 row = [cell for cells in element.rows for cell in cells]
-                table = next((e for e in reversed(self.open) if e.tag == "table"), None)
                 if text:  # stray text between cells
                     row.append(text)
-                if table and any(row):
-                    table.rows.append(row)
-                elif any(row):
-                    flow.add(align([row]))
+                if any(row):
+                    next(e for e in reversed(self.open) if e.tag == "table").rows.append(row)
             elif tag == "table":
                 text = "\n".join(filter(None, (text, align(element.rows))))
             elif tag == "li":

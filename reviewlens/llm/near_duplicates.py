@@ -176,11 +176,13 @@ def link_fingerprints(
             options.append(PROBE_COST * n * probes + CANDIDATE_COST * n * n / 2 * chance)
         cost.append(options)
     thresholds = allocate_thresholds(cost, total)
-    used = [(i, bits, t) for i, (bits, t) in enumerate(zip(groups, thresholds)) if t >= 0]
+    used = [(bits, t) for bits, t in zip(groups, thresholds) if t >= 0]
 
-    def filed(i: int, bits: list[int], t: int) -> DataFrame:
+    def filed(bits: list[int], t: int) -> DataFrame:
+        # The bits stay in their places, so values of different parts only meet at zero; that
+        # costs a few candidates more and keeps the join on one number.
         part = F.col("fp").bitwiseAND(_signed(sum(1 << b for b in bits)))
-        return prints.select(F.lit(i).alias("part"), _around(part, _flips(bits, t)).alias("value"), "fp")
+        return prints.select(_around(part, _flips(bits, t)).alias("value"), "fp")
 
     def union(frames: list[DataFrame]) -> DataFrame:
         out = frames[0]
@@ -188,16 +190,16 @@ def link_fingerprints(
             out = out.union(frame)
         return out
 
-    index = union([filed(i, bits, 0) for i, bits, _ in used]).withColumnRenamed("fp", "other")
-    dense = index.groupBy("part", "value").count().where(F.col("count") > dense_bucket).drop("count")
+    index = union([filed(bits, 0) for bits, _ in used]).withColumnRenamed("fp", "other")
+    dense = index.groupBy("value").count().where(F.col("count") > dense_bucket).drop("count")
     dense = stored(dense, "dense-values")
     # A dense value keeps one row without a partner, which marks whoever probes it.
-    index = index.join(dense, ["part", "value"], "left_anti").union(
-        dense.select("part", "value", F.lit(None).cast("long"))
+    index = index.join(dense, "value", "left_anti").union(
+        dense.select("value", F.lit(None).cast("long"))
     )
     met = (
-        union([filed(i, bits, t) for i, bits, t in used])
-        .join(index, ["part", "value"])
+        union([filed(bits, t) for bits, t in used])
+        .join(index, "value")
         .where(
             "other is null or (fp < other and bit_count(fp ^ other) <= %d)" % max_bits
         )

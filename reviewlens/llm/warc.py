@@ -37,7 +37,7 @@ def parse_fields(block: bytes) -> list[tuple[str, str]]:
 
 def field(fields: list[tuple[str, str]], name: str) -> str:
     """The first value of a field, whatever the case of its name; empty without one."""
-    return next((v for k, v in fields if k.lower() == name), "")
+    return next((v for k, v in fields if k.lower() == name.lower()), "")
 
 
 def split_head(data: bytes) -> tuple[bytes, bytes, bytes]:

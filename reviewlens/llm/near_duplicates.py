@@ -198,7 +198,10 @@ def link_fingerprints(
         dense.select("value", F.lit(None).cast("long"))
     )
     met = (
+        # Spark sizes a side by the file it comes from, without the rows that explode adds, so a
+        # broadcast of it would not be bounded.
         union([filed(bits, t) for bits, t in used])
+        .hint("merge")
         .join(index, "value")
         .where(
             "other is null or (fp < other and bit_count(fp ^ other) <= %d)" % max_bits
@@ -215,7 +218,8 @@ def link_fingerprints(
     around = crowded.select("fp", _around(F.col("fp"), masks).alias("value"))
     lowest = around.groupBy("value").agg(F.min("fp").alias("other"), F.max("fp").alias("most")).where("other < most")
     star = (
-        around.join(lowest, "value")
+        around.hint("merge")  # for the same reason
+        .join(lowest, "value")
         .where(f"fp != other and bit_count(fp ^ other) <= {max_bits}")
         .select("fp", "other")
         .distinct()

@@ -22,6 +22,8 @@ from reviewlens.llm.words import LOWER, hashes, utf8
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
 BUCKETS = 1 << 22
 PREFIX_BYTES = (4, 5)
+# Standard deviations by which a term must occur more or less often in toxic texts than in all.
+MIN_SURPRISE = 3.0
 
 
 def term_buckets(text: bytes) -> np.ndarray:
@@ -120,7 +122,7 @@ def fit_toxicity_model(
         terms.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n"), F.sum("label").alias("positive"))
-        .where("n >= 3")
+        .where((F.col("n") >= 3) & (surprise >= MIN_SURPRISE))
         .orderBy(surprise.desc(), "term")
         .limit(max_terms)
         .toPandas()["term"]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.words import hashes, utf8, word_count
 
 BACKOFF = 0.4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 PART_NGRAMS = 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
 

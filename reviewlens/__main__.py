@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m reviewlens JOB DATA_DIR [--output PATH] [--show N]
+    python -m reviewlens JOB DATA_DIR [--output PATH] [--show N] [--state-dir PATH]
     spark-submit --py-files reviewlens.zip reviewlens/__main__.py JOB DATA_DIR --output PATH
 
 With ``--output`` the result is stored as Parquet at PATH through the safe
@@ -34,10 +34,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding product_reviews, taxi_trips and landing_files")
     parser.add_argument("--output", help="store the result as Parquet here (safe replace)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not storing")
+    parser.add_argument("--state-dir", help="folder where a streaming job keeps its state, to resume from later")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"reviewlens-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    state = {"state_dir": args.state_dir} if args.state_dir else {}
+    result = getattr(jobs, args.job)(spark, args.data_dir, **state)
     if args.output:
         stored = replace_parquet(result, args.output)
         print(f"{args.job}: stored {stored.count()} rows at {args.output}")

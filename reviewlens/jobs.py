@@ -394,8 +394,8 @@ def review_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxi_starter_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The taxi starter run; returns its last SQL report, mean fare per passenger count."""
-    return runs.taxi_starter_run(spark, _path(data_dir, TRIPS))["fare_by_passengers"]
+    """The taxi starter run; lists its six stored results."""
+    return runs.taxi_starter_run(spark, _path(data_dir, TRIPS), run_dir(spark, "taxi_starter_run"))
 
 
 # Landing area.
@@ -498,8 +498,13 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming.
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, state_dir: str | None) -> tuple[str, str]:
+    """Output and checkpoint of a streaming job.
+
+    With the same ``state_dir`` a later call reads only the files that arrived
+    since; without one, every call starts anew.
+    """
+    base = state_dir or run_dir(spark, job)
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -507,54 +512,54 @@ def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str,
     """Folder and file-name pattern under which a table's files arrive.
 
     A table stored as a folder of part files streams that folder; a table
-    stored as a single file streams its data folder, taking the files whose
-    names start with the table name (later deliveries such as
-    ``product_reviews-0002.parquet`` included).
+    stored as a single file streams its data folder, taking the files named
+    after the table and its later deliveries, such as
+    ``product_reviews-0002.parquet``.
     """
     path = _path(data_dir, table)
     if is_folder(spark, path):
         return path, "*.parquet"
-    return data_dir.rstrip("/"), f"{table}*.parquet"
+    return data_dir.rstrip("/"), f"{{{table}.parquet,{table}-*.parquet}}"
 
 
-def streaming_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_category_ratings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Category ratings brought up to date over the review files as a stream."""
-    out, ckpt = _stream_dirs(spark, "streaming_category_ratings")
+    out, ckpt = _stream_dirs(spark, "streaming_category_ratings", state_dir)
     stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return stream_reports.streaming_category_ratings(stream, out, ckpt)
 
 
-def streaming_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_rating_distribution(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Reviews per star rating brought up to date over the review files as a stream."""
-    out, ckpt = _stream_dirs(spark, "streaming_rating_distribution")
+    out, ckpt = _stream_dirs(spark, "streaming_rating_distribution", state_dir)
     stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return stream_reports.streaming_rating_distribution(stream, out, ckpt)
 
 
-def streaming_trips_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_trips_by_passengers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Trips per passenger count brought up to date over the trip files as a stream."""
-    out, ckpt = _stream_dirs(spark, "streaming_trips_by_passengers")
+    out, ckpt = _stream_dirs(spark, "streaming_trips_by_passengers", state_dir)
     stream = table_stream(spark, *_stream_source(spark, data_dir, TRIPS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return stream_reports.streaming_trips_by_passengers(stream, out, ckpt)
 
 
-def windowed_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_daily_reviews(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Reviews per review day over the review files as a stream, late rows bounded."""
-    out, ckpt = _stream_dirs(spark, "windowed_daily_reviews")
+    out, ckpt = _stream_dirs(spark, "windowed_daily_reviews", state_dir)
     stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return windows.windowed_daily_reviews(stream, out, ckpt)
 
 
-def streaming_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_fetch_audit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Audit rows appended for every landing fetch read as a stream."""
-    out, ckpt = _stream_dirs(spark, "streaming_fetch_audit")
+    out, ckpt = _stream_dirs(spark, "streaming_fetch_audit", state_dir)
     stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return landing_stream.streaming_fetch_audit(stream, out, ckpt)
 
 
-def streaming_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_review_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Reviews loaded from landing downloads read as a stream."""
-    base = run_dir(spark, "streaming_review_ingest")
+    base = state_dir or run_dir(spark, "streaming_review_ingest")
     stream = table_stream(spark, *_stream_source(spark, data_dir, LANDING), max_files_per_trigger=STREAM_FILES_PER_BATCH)
     return landing_stream.streaming_review_ingest(
         stream, f"{base}/rows", f"{base}/registry", f"{base}/checkpoint"

@@ -58,7 +58,7 @@ def validate_parquet_input(spark: SparkSession, path: str) -> list[str]:
     if not files:
         raise InvalidInputError(f"no Parquet files under {path}")
     bad = audit_parquet_signatures(spark, files).where(~F.col("signature_ok"))
-    bad_names = [r.file_name for r in bad.limit(20).collect()]
+    bad_names = sorted(r.file_name for r in bad.collect())  # some of the files just listed
     if bad_names:
         raise InvalidInputError(f"not valid Parquet: {', '.join(bad_names)}")
     return files
@@ -152,13 +152,15 @@ GROUP BY passenger_count
 """
 
 
-def taxi_starter_run(spark: SparkSession, trips_path: str) -> dict[str, DataFrame]:
+def taxi_starter_run(spark: SparkSession, trips_path: str, output_dir: str) -> DataFrame:
     """Load a trip file, preview it, profile its columns, count it and run three SQL reports.
 
-    Returns the six results by name, all lazy.
+    Runs all six steps and stores each result under ``output_dir/<step>``.
+    Returns one row per step: its name, where its result is and how many rows
+    that has.
     """
     trips = read_trips(spark, trips_path)
-    return {
+    steps = {
         "preview": overview.preview_rows(trips),
         "columns": overview.profile_columns(trips),
         "row_count": overview.row_count(trips),
@@ -166,18 +168,20 @@ def taxi_starter_run(spark: SparkSession, trips_path: str) -> dict[str, DataFram
         "trips_with_one_passenger": query_view(trips, "taxi", TAXI_ONE_PASSENGER_SQL),
         "fare_by_passengers": query_view(trips, "taxi", TAXI_FARE_BY_PASSENGERS_SQL),
     }
+    done = []
+    for number, (step, result) in enumerate(steps.items(), start=1):
+        path = f"{output_dir}/{step}"
+        result.write.parquet(path)
+        done.append((number, step, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(done, "step_number int, step string, path string, n_rows bigint")
 
 
 
-# How many paths without a usable download a run names in its log; the full
-# list is the paths_without_usable_copy report.
-MISSING_PATHS_LOGGED = 20
-
-
 def assemble_review_dataset(landing: DataFrame, output_path: str) -> DataFrame:
     """Store the review rows of each landing path's first readable download at ``output_path``.
 
-    Paths with no usable download are logged for another fetch.  When no
+    Paths with no usable download are stored at ``<output_path>-missing`` for
+    another fetch, replacing the list of the run before.  When no
     path is usable at all, raises :class:`NoUsableFileError` before anything
     is written.  Returns the stored table.
     """
@@ -187,16 +191,10 @@ def assemble_review_dataset(landing: DataFrame, output_path: str) -> DataFrame:
         chosen = chosen_fetches(landing, audit)
         if chosen.isEmpty():
             raise NoUsableFileError("no landing path has a readable download")
-        missing = paths_without_usable_copy(landing, audit)
+        missing = replace_parquet(paths_without_usable_copy(landing, audit), f"{output_path}-missing")
         n_missing = missing.count()
         if n_missing:
-            shown = [r.path for r in missing.select("path").limit(MISSING_PATHS_LOGGED).collect()]
-            log.warning(
-                "%d landing paths have no usable download, to fetch again: %s%s",
-                n_missing,
-                ", ".join(shown),
-                " ..." if n_missing > len(shown) else "",
-            )
+            log.warning("%d landing paths have no usable download, to fetch again: see %s-missing", n_missing, output_path)
         return replace_parquet(decode_fetch_rows(pick_fetches(landing, chosen)), output_path)
     finally:
         audit.unpersist()

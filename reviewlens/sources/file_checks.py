@@ -2,32 +2,42 @@
 
 Runs inside ``mapInArrow``; depends on pyarrow alone so it can be shipped by
 value.  Each file is opened through ``pyarrow.fs`` (local disk, HDFS and
-object stores) and only its first and last four bytes are read.
+object stores).  The signature check reads its first and last four bytes, the
+row count decodes it one row group at a time.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 
 _MAGIC = b"PAR1"
 
 
+def _locate(uri: str) -> tuple[pafs.FileSystem, str]:
+    # pyarrow knows the object store that Hadoop calls s3a or s3n as s3.
+    scheme, colon, rest = uri.partition("://")
+    return pafs.FileSystem.from_uri(f"s3{colon}{rest}" if scheme in ("s3a", "s3n") else uri)
+
+
 def _signature(uri: str) -> tuple[int | None, bool]:
-    try:
-        fs, path = pafs.FileSystem.from_uri(uri)
-        info = fs.get_file_info(path)
-        if info.type != pafs.FileType.File:
-            return None, False
-        size = info.size
-        if size < 2 * len(_MAGIC):
-            return size, False
-        with fs.open_input_file(path) as f:
-            head = f.read_at(len(_MAGIC), 0)
-            tail = f.read_at(len(_MAGIC), size - len(_MAGIC))
-        return size, head == _MAGIC and tail == _MAGIC
-    except Exception:
+    """Size and verdict of one file.
+
+    An address type that pyarrow does not know, or a read that fails, raises:
+    neither says anything about the file.
+    """
+    fs, path = _locate(uri)
+    info = fs.get_file_info(path)
+    if info.type != pafs.FileType.File:
         return None, False
+    size = info.size
+    if size < 2 * len(_MAGIC):
+        return size, False
+    with fs.open_input_file(path) as f:
+        head = f.read_at(len(_MAGIC), 0)
+        tail = f.read_at(len(_MAGIC), size - len(_MAGIC))
+    return size, head == _MAGIC and tail == _MAGIC
 
 
 def signature_batches(batches):
@@ -43,3 +53,29 @@ def signature_batches(batches):
             ],
             names=["file_name", "size", "signature_ok"],
         )
+
+
+def _readable_rows(uri: str, columns: list[str]) -> int:
+    """Rows of a file whose every page decodes; 0 when it is missing or any page is damaged."""
+    if not _signature(uri)[1]:
+        return 0
+    fs, path = _locate(uri)
+    with fs.open_input_file(path) as f:
+        try:
+            file = pq.ParquetFile(f)
+            known = [c for c in columns if c in file.schema_arrow.names]
+            return sum(file.read_row_group(i, known).num_rows for i in range(file.num_row_groups))
+        except (pa.ArrowException, OSError):
+            return 0
+
+
+def readable_batches(columns: list[str]):
+    """For each ``file_name``: how many rows can be decoded from it."""
+
+    def count(batches):
+        for batch in batches:
+            names = batch["file_name"].to_pylist()
+            counts = [_readable_rows(name, columns) for name in names]
+            yield pa.RecordBatch.from_pydict({"file_name": names, "n_readable_rows": pa.array(counts, pa.int64())})
+
+    return count

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.sources import file_checks
@@ -18,9 +17,10 @@ def _as_uri(path: str) -> str:
     return f"file://{path}" if path.startswith("/") else path
 
 
-def _same_file_key(col):
-    """One spelling per local file: ``file:/x``, ``file:///x`` and ``/x`` all become ``/x``."""
-    return F.regexp_replace(col, "^file:/+", "/")
+def _listed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files as rows, spread over the cluster."""
+    names = spark.createDataFrame([(_as_uri(p),) for p in paths], "file_name string")
+    return names.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)))
 
 
 def audit_parquet_signatures(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -30,9 +30,7 @@ def audit_parquet_signatures(spark: SparkSession, paths: Sequence[str]) -> DataF
     starts and ends with ``PAR1``.  Whole files are never loaded, so the
     check costs the same for a 10 KB and a 10 GB file.
     """
-    names = spark.createDataFrame([(_as_uri(p),) for p in paths], "file_name string")
-    slices = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
-    return names.repartition(slices).mapInArrow(
+    return _listed(spark, paths).mapInArrow(
         file_checks.signature_batches,
         T.StructType(
             [
@@ -47,30 +45,11 @@ def audit_parquet_signatures(spark: SparkSession, paths: Sequence[str]) -> DataF
 def audit_parquet_readable(
     spark: SparkSession, paths: Sequence[str], schema: T.StructType
 ) -> DataFrame:
-    """Per file: rows Spark reads from it with ``schema``; 0 when it is missing or damaged.
+    """Per file: rows that decode in all columns of ``schema``; 0 when it is missing or damaged.
 
-    Damaged files are skipped by ``ignoreCorruptFiles`` rather than failing
-    the scan; a left join from the list of paths turns them into zeros.
+    Whole files are read, a row group at a time, on the executors: a count from
+    the footers alone would miss damaged pages.
     """
-    listed = spark.createDataFrame([(_as_uri(p),) for p in paths], "file_name string")
-    listed = listed.withColumn("key", _same_file_key(F.col("file_name")))
-    present = (
-        audit_parquet_signatures(spark, paths)
-        .where("size IS NOT NULL")
-        .select("file_name")
-        .collect()
-    )
-    counts = None
-    if present:
-        counts = (
-            spark.read.option("ignoreCorruptFiles", "true")
-            .schema(schema)
-            .parquet(*[r.file_name for r in present])
-            .groupBy(_same_file_key(F.col("_metadata.file_path")).alias("key"))
-            .agg(F.count(F.lit(1)).alias("n_readable_rows"))
-        )
-    if counts is None:
-        return listed.select("file_name", F.lit(0).cast("bigint").alias("n_readable_rows"))
-    return listed.join(counts, "key", "left").select(
-        "file_name", F.coalesce("n_readable_rows", F.lit(0)).alias("n_readable_rows")
+    return _listed(spark, paths).mapInArrow(
+        file_checks.readable_batches(schema.names), "file_name string, n_readable_rows long"
     )

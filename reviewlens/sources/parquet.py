@@ -76,18 +76,21 @@ def text_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-# Footer schemas already inferred, by (application, path, size, modification time).
+# Footer schemas of single files already inferred, by (application, path, size, modification time).
 _FOOTER_SCHEMAS: dict[tuple, T.StructType] = {}
 
 
 def footer_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in a Parquet table's footer.
+    """The schema stored in the footer of a Parquet file, folder or path pattern.
 
-    Inference runs a small Spark job, so the result is kept per path and
-    reused while the path's size and modification time stay the same; a
-    replaced table is inferred again.
+    Inference runs a small Spark job, so the result is kept for single files
+    and reused while size and modification time stay the same.  Folders and
+    patterns are inferred each time, since a change deep inside leaves no mark
+    on the folder itself.
     """
     fs, hpath = hadoop_fs(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isFile():
+        return spark.read.parquet(path).schema
     status = fs.getFileStatus(hpath)
     key = (spark.sparkContext.applicationId, path, status.getLen(), status.getModificationTime())
     if key not in _FOOTER_SCHEMAS:

@@ -1,88 +1,88 @@
 """Reviews per review day over a stream, with a bound on lateness.
 
-Event time is the review date.  The watermark trails the latest review date
-seen by ``lateness``; a day's count keeps taking rows until the watermark
-passes the end of that day, after which Spark drops the day's state and
-ignores rows that still arrive for it.  State is therefore bounded by the
-number of days inside the lateness window.
-
-Each micro-batch appends the counts it changed, tagged with the batch id, to
-an update log (an append-only table, so a re-run batch only repeats rows it
-already wrote).  The current count of a day is its entry from the latest
-batch.
+Lateness is judged by delivery.  A call takes all files that arrived since the
+call before it; a review is late when an earlier, finished call already
+delivered a review dated more than ``lateness_days`` after it.  Reviews that
+arrive together are never late to each other, so how the files fall into
+micro-batches does not matter.
+
+Every micro-batch appends its counts per day and its late rows to tables under
+the output folder, marked with the batch and the attempt.  Only a batch's last
+attempt counts, so a batch that runs again after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.session import path_exists
 
-DEFAULT_LATENESS = "30 days"
+DEFAULT_LATENESS_DAYS = 30
 
 
-def daily_counts_state(reviews: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming count of reviews per review day, late rows accepted within ``lateness``.
+def _last_attempts(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a batch log, without those of attempts that were run again."""
+    if not path_exists(spark, path):
+        return None
+    log = spark.read.parquet(path)
+    last = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return log.join(last, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
-    The date becomes the instant of its UTC midnight, which is where Spark's
-    one-day windows start, so days map to windows whatever the session time
-    zone is.
-    """
-    seconds_per_day = 86400
-    return (
-        reviews.withColumn(
-            "event_time",
-            F.timestamp_seconds(F.unix_date("review_date").cast("bigint") * seconds_per_day),
-        )
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_reviews"))
-        .select(
-            F.date_from_unix_date(
-                F.floor(F.unix_seconds(F.col("day.start")) / seconds_per_day).cast("int")
-            ).alias("review_date"),
-            "n_reviews",
-        )
-    )
-
-
-def run_daily_counts(
-    reviews: DataFrame, log_path: str, checkpoint_path: str, lateness: str = DEFAULT_LATENESS
-) -> StreamingQuery:
-    """Start the windowed count, appending each batch's changed days to ``log_path``."""
-
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "append"
-        ).parquet(log_path)
 
+def _oldest_accepted(spark: SparkSession, output_path: str, lateness_days: int):
+    """The earliest review date that is not late; null before the first finished call."""
+    if not path_exists(spark, f"{output_path}/deliveries"):
+        return None
     return (
-        daily_counts_state(reviews, lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(append_updates)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
+        spark.read.parquet(f"{output_path}/deliveries")
+        .agg(F.date_sub(F.max("newest"), lateness_days))
+        .first()[0]
     )
 
 
-def current_daily_counts(updates: DataFrame) -> DataFrame:
-    """Latest count per review day from the update log."""
-    return (
-        updates.groupBy("review_date")
-        .agg(F.max_by("n_reviews", "batch_id").alias("n_reviews"))
-        .orderBy("review_date")
-    )
+def late_rows(spark: SparkSession, output_path: str) -> DataFrame | None:
+    """The reviews set aside as late so far; ``None`` before the first call."""
+    return _last_attempts(spark, f"{output_path}/late")
 
 
 def windowed_daily_reviews(
-    reviews: DataFrame, log_path: str, checkpoint_path: str, lateness: str = DEFAULT_LATENESS
+    reviews: DataFrame, output_path: str, checkpoint_path: str, lateness_days: int = DEFAULT_LATENESS_DAYS
 ) -> DataFrame:
-    """Bring the per-day counts up to date with every file present and return them."""
+    """Bring the per-day counts up to date with every file present and return them.
+
+    Late reviews are not counted but kept, see :func:`late_rows`.  Call again
+    with the same paths to take in the files that arrived since.
+    """
     spark = reviews.sparkSession
-    run_daily_counts(reviews, log_path, checkpoint_path, lateness).awaitTermination()
-    if not path_exists(spark, log_path):
+    oldest = _oldest_accepted(spark, output_path, lateness_days)
+    is_late = F.lit(False) if oldest is None else F.col("review_date") < F.lit(oldest)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stamp = f"{datetime.now(timezone.utc).isoformat()} {uuid.uuid4().hex}"
+        marks = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(stamp)}
+        batch.where(is_late).withColumns(marks).write.mode("append").parquet(f"{output_path}/late")
+        (
+            batch.where(~is_late)
+            .groupBy("review_date")
+            .agg(F.count(F.lit(1)).alias("n_reviews"))
+            .withColumns(marks)
+            .write.mode("append")
+            .parquet(f"{output_path}/counts")
+        )
+
+    (
+        reviews.writeStream.foreachBatch(append)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    counts = _last_attempts(spark, f"{output_path}/counts")
+    if counts is None:
         return spark.createDataFrame([], "review_date date, n_reviews bigint")
-    return current_daily_counts(spark.read.parquet(log_path))
+    counts.agg(F.max("review_date").alias("newest")).write.mode("append").parquet(f"{output_path}/deliveries")
+    return counts.groupBy("review_date").agg(F.sum("n_reviews").alias("n_reviews")).orderBy("review_date")

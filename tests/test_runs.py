@@ -44,13 +44,16 @@ def test_validation_rejects_damaged_input(spark, sf001, scratch):
     assert len(runs.validate_parquet_input(spark, f"{sf001}/product_reviews.parquet")) == 1
 
 
-def test_taxi_starter_run(spark, sf001):
-    results = runs.taxi_starter_run(spark, f"{sf001}/taxi_trips.parquet")
-    assert set(results) == {
-        "preview", "columns", "row_count", "trips_by_passengers",
-        "trips_with_one_passenger", "fare_by_passengers",
-    }
-    n = results["row_count"].first().n_rows
-    assert results["preview"].count() == min(5, n)
-    assert sum(r.n_trips for r in results["trips_by_passengers"].collect()) == n
-    assert all(r.passenger_count == 1 for r in results["trips_with_one_passenger"].collect())
+def test_taxi_starter_run(spark, scratch):
+    """All six steps run, and each stored result can be read back."""
+    fares = [(1.0, 10.0), (1.0, 20.0), (2.0, 5.0), (None, 7.0)]
+    spark.createDataFrame(fares, "passenger_count double, fare_amount double").write.parquet(f"{scratch}/trips")
+    steps = runs.taxi_starter_run(spark, f"{scratch}/trips", f"{scratch}/out").orderBy("step_number").collect()
+    assert [(r.step, r.n_rows) for r in steps] == [
+        ("preview", 4), ("columns", 2), ("row_count", 1),
+        ("trips_by_passengers", 3), ("trips_with_one_passenger", 2), ("fare_by_passengers", 3),
+    ]
+    stored = {r.step: [tuple(x) for x in spark.read.parquet(r.path).collect()] for r in steps}
+    assert stored["row_count"] == [(4,)]
+    assert set(stored["trips_by_passengers"]) == {(1.0, 2), (None, 1), (2.0, 1)}
+    assert set(stored["fare_by_passengers"]) == {(1.0, 15.0, 2), (2.0, 5.0, 1), (None, 7.0, 1)}

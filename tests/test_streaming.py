@@ -134,30 +134,46 @@ def test_ingest_replaces_rows_when_lower_attempt_arrives_late(spark, scratch):
     assert bag(final.collect()) == bag(batch.collect())
 
 
-def test_windowed_counts_drop_rows_beyond_lateness(spark, sf001, scratch):
-    """A row older than the lateness bound is dropped once the watermark has moved past it.
+def _dated(source: pa.Table, path: str, dates: list[dt.date]) -> None:
+    """A review file with one row per date."""
+    at = source.schema.get_field_index("review_date")
+    pq.write_table(source.slice(0, len(dates)).set_column(at, "review_date", pa.array(dates, pa.date32())), path)
+
+
+def test_lateness_does_not_depend_on_micro_batches(spark, sf001, scratch):
+    """Reviews delivered together are never late; the next delivery's old ones are set aside."""
+    source = pq.read_table(f"{sf001}/product_reviews.parquet")
+    new, old, older = dt.date(2015, 8, 20), dt.date(2015, 7, 22), dt.date(2001, 1, 5)
+    for i in range(4):
+        _dated(source, f"{scratch}/product_reviews-{i}.parquet", [new, older])
+    paths = {n: (f"{scratch}/log{n}", f"{scratch}/checkpoint{n}") for n in (1, 100)}
+    for files, to in paths.items():
+        stream = review_stream(spark, scratch, "product_reviews*.parquet", files)
+        got = windows.windowed_daily_reviews(stream, *to, lateness_days=30).collect()
+        assert [tuple(r) for r in got] == [(older, 4), (new, 4)]
+    _dated(source, f"{scratch}/product_reviews-9.parquet", [new, old, older])
+    for files, to in paths.items():
+        stream = review_stream(spark, scratch, "product_reviews*.parquet", files)
+        got = windows.windowed_daily_reviews(stream, *to, lateness_days=30).collect()
+        assert [tuple(r) for r in got] == [(older, 4), (old, 1), (new, 5)]
+        assert [r["review_date"] for r in windows.late_rows(spark, to[0]).collect()] == [older]
+
+
+def test_jobs_take_their_own_table_and_resume(spark, sf001, scratch):
+    """A backup beside the table is not read; with a state folder a later call adds the new files only."""
+    from reviewlens import jobs
 
-    Spark filters late input with the watermark of the batch before, so the
-    late rows arrive two batches after the data that moves the watermark.
-    """
     source = pq.read_table(f"{sf001}/product_reviews.parquet")
-    recent = source.filter(pa.compute.greater_equal(source["review_date"], pa.scalar(dt.date(2015, 8, 1))))
-    pq.write_table(recent, f"{scratch}/product_reviews-0001.parquet")
-    pq.write_table(recent.slice(0, 1), f"{scratch}/product_reviews-0002.parquet")
-    late = recent.slice(0, 2)
-    dates = pa.array([dt.date(2015, 8, 20), dt.date(2014, 1, 5)], pa.date32())
-    late = late.set_column(late.schema.get_field_index("review_date"), "review_date", dates)
-    pq.write_table(late, f"{scratch}/product_reviews-0003.parquet")
-    for i, name in enumerate(sorted(os.listdir(scratch))):
-        os.utime(f"{scratch}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
-    stream = review_stream(spark, scratch, "product_reviews*.parquet", 1)
-    got = {r.review_date: r.n_reviews for r in windows.windowed_daily_reviews(
-        stream, f"{scratch}/log", f"{scratch}/ckpt", "30 days").collect()}
-    want: dict[dt.date, int] = {}
-    for d in recent.column("review_date").to_pylist() + [recent.column("review_date")[0].as_py()]:
-        want[d] = want.get(d, 0) + 1
-    want[dt.date(2015, 8, 20)] = want.get(dt.date(2015, 8, 20), 0) + 1
-    assert got == want
+    pq.write_table(source.slice(0, 900), f"{scratch}/product_reviews.parquet")
+    pq.write_table(source, f"{scratch}/product_reviews_backup.parquet")
+
+    def counted(job):
+        return sum(r["n_reviews"] for r in job(spark, scratch, state_dir=f"{scratch}/{job.__name__}").collect())
+
+    for job in (jobs.streaming_rating_distribution, jobs.windowed_daily_reviews):
+        assert counted(job) == 900
+    pq.write_table(source.slice(900, 100), f"{scratch}/product_reviews-0002.parquet")
+    assert counted(jobs.streaming_rating_distribution) == 1000
 
 
 def test_jobs_stream_tables_stored_as_folders(spark, sf001, scratch):

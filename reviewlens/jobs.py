@@ -1,7 +1,7 @@
 """Jobs over a data folder: each reads whole tables and returns the report as a DataFrame.
 
 A data folder holds one Parquet table per name: ``product_reviews.parquet``,
-``taxi_trips.parquet`` and ``landing_files.parquet``.  Every job takes
+``taxi_trips.parquet``, ``landing_files.parquet`` and ``source_files.parquet``.  Every job takes
 ``(spark, data_dir)``.  Jobs that store output (exports, deduplicated
 tables, streaming results and checkpoints) write under a fresh run folder in
 the session's shared working folder (``spark.checkpoint.dir``) and return
@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import (
+    baskets,
     classifier,
     customers,
     overview,
@@ -30,7 +31,7 @@ from reviewlens.operators import (
 from reviewlens.plans import runs, sql
 from reviewlens.session import is_folder, run_dir
 from reviewlens.sinks import replace_parquet
-from reviewlens.sources import landing
+from reviewlens.sources import landing, manifest
 from reviewlens.sources.parquet import read_reviews, read_trips, scan_parquet
 from reviewlens.streaming import landing as landing_stream
 from reviewlens.streaming import reports as stream_reports
@@ -46,6 +47,7 @@ STREAM_FILES_PER_BATCH = 256
 REVIEWS = "product_reviews"
 TRIPS = "taxi_trips"
 LANDING = "landing_files"
+SOURCE_FILES = "source_files"
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -64,6 +66,10 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_parquet(spark, _path(data_dir, LANDING))
 
 
+def _source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_parquet(spark, _path(data_dir, SOURCE_FILES))
+
+
 # Review cleaning and decoding.
 
 
@@ -78,6 +84,17 @@ def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_parquet(quality.dedupe_reviews(_reviews(spark, data_dir)), target)
 
 
+def clean_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sound reviews once each, with one spelling per category; return the stored table."""
+    return runs.clean_review_table(_reviews(spark, data_dir), f"{run_dir(spark, 'clean_review_table')}/reviews")
+
+
+def refresh_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the review table brought up to date with the landing area; return the stored table."""
+    target = f"{run_dir(spark, 'refresh_review_table')}/reviews"
+    return runs.refresh_review_table(_reviews(spark, data_dir), _landing(spark, data_dir), target)
+
+
 def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows dated before the collection period."""
     return quality.late_reviews(_reviews(spark, data_dir))
@@ -202,6 +219,11 @@ def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.review_length_by_rating(_reviews(spark, data_dir))
 
 
+def word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean rating per word of the review bodies."""
+    return text.word_ratings(_reviews(spark, data_dir))
+
+
 def copied_review_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review bodies that appear word for word under more than one review."""
     return text.copied_review_bodies(_reviews(spark, data_dir))
@@ -230,6 +252,21 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.approx_top_products(_reviews(spark, data_dir))
 
 
+def product_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose mean rating moved clearly from one month to the next."""
+    return products.product_rating_drift(_reviews(spark, data_dir))
+
+
+def products_reviewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that the same customers review."""
+    return baskets.products_reviewed_together(_reviews(spark, data_dir))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products suggested to every customer that they have not reviewed yet."""
+    return baskets.recommend_products(_reviews(spark, data_dir))
+
+
 # Customers and verified purchases.
 
 
@@ -253,6 +290,11 @@ def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_activity_summary(_reviews(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new reviewers who still write in later months."""
+    return customers.customer_retention(_reviews(spark, data_dir))
+
+
 def customer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean rating against the mean rating of the products they rated."""
     return customers.customer_rating_bias(_reviews(spark, data_dir))
@@ -319,6 +361,11 @@ def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_rows(_reviews(spark, data_dir))
 
 
+def sample_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category's rating in the sample lies from its rating over all reviews."""
+    return sampling.sample_accuracy(_reviews(spark, data_dir))
+
+
 def sample_slice_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 10,000 sampled rows with every column."""
     return sampling.sample_slice(_reviews(spark, data_dir))
@@ -411,6 +458,17 @@ def audit_file_readable(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.audit_file_readable(_landing(spark, data_dir))
 
 
+def audit_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing fetch held against the size and checksum at its source."""
+    return manifest.audit_file_checksums(_landing(spark, data_dir), _source_files(spark, data_dir))
+
+
+def reconcile_landing_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of every published or landed path; also stores the paths to fetch again."""
+    target = f"{run_dir(spark, 'reconcile_landing_area')}/paths"
+    return runs.reconcile_landing_area(_landing(spark, data_dir), _source_files(spark, data_dir), target)
+
+
 def usable_fetch_per_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download to use for each landing path."""
     return landing.usable_fetch_per_path(_landing(spark, data_dir))
@@ -480,6 +538,11 @@ def trips_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trips_outside_period(_trips(spark, data_dir))
 
 
+def trip_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose total is not the sum of their charges."""
+    return trips.trip_charge_audit(_trips(spark, data_dir))
+
+
 def trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, passengers and mean fare per pickup zone."""
     return trips.trips_by_pickup_zone(_trips(spark, data_dir))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import count_rows, rounded_rating
-from reviewlens.operators.duckdb_sql import AVG_RATING
+from reviewlens.functions import count_rows, rounded_rating, rounded_ratio
+from reviewlens.operators.duckdb_sql import AVG_RATING, half_up
 from reviewlens.operators.filters import filter_not_null
-from reviewlens.operators.joins import MAX_BROADCAST_ROWS, join_small_side
+from reviewlens.session import stored
 
 
 def all_customer_review_counts(reviews: DataFrame) -> DataFrame:
@@ -146,9 +146,7 @@ FROM m
 """
 
 
-def customer_rating_bias(
-    reviews: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def customer_rating_bias(reviews: DataFrame) -> DataFrame:
     """How each customer's ratings compare with the mean rating of the products they rated.
 
     One row per customer with at least one rated review of a known product:
@@ -158,9 +156,9 @@ def customer_rating_bias(
 
     Reviews are first reduced to one partial row per (customer, product), so
     a product reviewed by many customers contributes one row per customer,
-    not per review.  The per-product means are broadcast when there are at
-    most ``max_broadcast_rows`` products; beyond that the join shuffles, and
-    adaptive execution splits a hot product's partition.
+    not per review.  The per-product means are stored first, so Spark picks
+    the join by their real size; where it shuffles, adaptive execution splits
+    a hot product's partition.
     """
     rated = reviews.where(
         F.col("star_rating").isNotNull()
@@ -176,13 +174,7 @@ def customer_rating_bias(
         F.sum("star_rating").alias("rating_sum"), F.count(F.lit(1)).alias("n")
     )
     per_customer = (
-        join_small_side(
-            pairs,
-            product_means.withColumnRenamed("product_id", "mean_product_id"),
-            lambda p, m: p["product_id"] == m["mean_product_id"],
-            "inner",
-            max_broadcast_rows,
-        )
+        pairs.join(stored(product_means, "product-means"), "product_id")
         .groupBy("customer_id")
         .agg(
             F.sum("n").alias("n_rated"),
@@ -199,3 +191,36 @@ def customer_rating_bias(
         F.round(product_mean, 2).alias("avg_product_rating"),
         F.round(mean - product_mean, 2).alias("bias"),
     )
+
+
+def customer_retention(reviews: DataFrame) -> DataFrame:
+    """Per month of first review and months since: customers still writing, and their share of the cohort.
+
+    A customer's months are gathered in one set, which holds few values
+    however much they wrote, so reviews are shuffled once.
+    """
+    months = (
+        filter_not_null(reviews, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.trunc("review_date", "month")).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    )
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = months.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_customers"))
+    # Every customer writes in their first month, so that month counts the whole cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", rounded_ratio("n_customers", "cohort_size"))
+
+
+CUSTOMER_RETENTION_DUCKDB = f"""
+WITH m AS (
+  SELECT DISTINCT customer_id, date_trunc('month', review_date)::DATE AS month
+  FROM product_reviews WHERE customer_id IS NOT NULL
+), c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, count(*) AS n_customers,
+       any_value(cohort_size) AS cohort_size,
+       {half_up("count(*)", "any_value(cohort_size)", 10000)} AS retention
+FROM m JOIN c USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY 1, 2
+"""

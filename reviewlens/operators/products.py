@@ -10,10 +10,12 @@ string maximum then runs over a table the size of the product catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions import rounded_ratio
+from reviewlens.functions import rounded_rating, rounded_ratio
 from reviewlens.operators.duckdb_sql import AVG_RATING, half_up
 from reviewlens.operators.filters import filter_not_null
 
@@ -97,20 +99,21 @@ GROUP BY product_id
 """
 
 
-def approx_top_products(reviews: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products holding at least ``share`` of all rows, with their row counts.
+def approx_top_products(reviews: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Products holding about ``share`` of all rows or more, with their estimated row counts.
 
-    Counts come from one hash aggregate with map-side combining, so they are
-    exact; the row total is a scalar subquery, a count that reads no column
-    data, rather than a join.  Every product at or above the share is
-    returned, none below it.
+    One pass with a frequent-items sketch of ``tracked`` entries per task, so
+    no row per product is shuffled.  The sketch is exact while there are fewer
+    products than entries, and off by a few rows in ``tracked`` beyond that.
+    Products from three quarters of the share on are returned, so that none at
+    the share is missed.
     """
-    total = reviews.select(F.count(F.lit(1))).scalar()
+    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(math.ceil(2 / share)), F.lit(tracked))
     return (
-        filter_not_null(reviews, "product_id")
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("est_reviews"))
-        .where(F.col("est_reviews") >= F.lit(share) * total)
+        reviews.agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+        .select("n", F.explode("top").alias("p"))
+        .where(F.col("p.item").isNotNull() & (F.col("p.count") >= 0.75 * share * F.col("n")))
+        .select(F.col("p.item").alias("product_id"), F.col("p.count").alias("est_reviews"))
     )
 
 
@@ -119,7 +122,7 @@ SELECT decode(product_id) AS product_id, count(*) AS est_reviews
 FROM product_reviews
 WHERE product_id IS NOT NULL
 GROUP BY product_id
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM product_reviews)
+HAVING count(*) >= 0.0075 * (SELECT count(*) FROM product_reviews)
 """
 
 
@@ -153,3 +156,45 @@ WITH t AS (
 SELECT product_id, count(*) AS n_titles, list_sort(list(title)) AS titles, sum(n)::BIGINT AS n_reviews
 FROM t GROUP BY 1 HAVING count(*) > 1
 """
+
+
+def product_rating_drift(reviews: DataFrame, min_move: float = 0.5, min_rated: int = 10) -> DataFrame:
+    """Products whose monthly mean rating moved by more than ``min_move`` stars since the month before.
+
+    Both months need at least ``min_rated`` rated reviews.  Months are compared
+    by their rounded means, and never across a gap.
+    """
+    monthly = (
+        filter_not_null(reviews, "product_id")
+        .groupBy("product_id", F.trunc("review_date", "month").alias("month"))
+        .agg(F.count("star_rating").alias("n_rated"), rounded_rating())
+        .where(F.col("n_rated") >= min_rated)
+    )
+    before = F.lag(F.struct("month", "n_rated", "avg_rating")).over(Window.partitionBy("product_id").orderBy("month"))
+    change = F.round(F.col("avg_rating") - F.col("before.avg_rating"), 2)
+    return (
+        monthly.withColumn("before", before)
+        .where((F.add_months("before.month", 1) == F.col("month")) & (F.abs(change) > min_move))
+        .select(
+            "product_id",
+            "month",
+            F.col("before.n_rated").alias("previous_n_rated"),
+            "n_rated",
+            F.col("before.avg_rating").alias("previous_avg_rating"),
+            "avg_rating",
+            change.alias("change"),
+        )
+    )
+
+
+PRODUCT_RATING_DRIFT_DUCKDB = f"""
+WITH m AS (
+  SELECT decode(product_id) AS product_id, date_trunc('month', review_date)::DATE AS month,
+         count(star_rating) AS n_rated, {AVG_RATING} AS avg_rating
+  FROM product_reviews WHERE product_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT b.product_id, b.month, a.n_rated AS previous_n_rated, b.n_rated,
+       a.avg_rating AS previous_avg_rating, b.avg_rating, round(b.avg_rating - a.avg_rating, 2) AS change
+FROM m a JOIN m b ON a.product_id = b.product_id AND b.month = a.month + INTERVAL 1 MONTH
+WHERE a.n_rated >= 10 AND b.n_rated >= 10 AND abs(round(b.avg_rating - a.avg_rating, 2)) > 0.5
+"""

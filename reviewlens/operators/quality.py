@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,3 +91,42 @@ def invalid_text_rows(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", flagged.alias("invalid_columns")).where(
         F.size("invalid_columns") > 0
     )
+
+
+def reject_reasons(start: dt.date = COLLECTION_START):
+    """Every reason to reject a review, as an array column; nulls never reject."""
+    rules = {
+        "invalid_text": ~reduce(lambda a, b: a & b, (F.coalesce(F.is_valid_utf8(c), F.lit(True)) for c in TEXT_COLUMNS)),
+        "rating_out_of_range": ~F.col("star_rating").between(1, 5),
+        "negative_votes": F.least("helpful_votes", "total_votes") < 0,
+        "more_helpful_than_total": F.col("helpful_votes") > F.col("total_votes"),
+        "before_period": F.col("review_date") < F.lit(start),
+    }
+    return F.array_compact(F.array(*(F.when(rule, F.lit(name)) for name, rule in rules.items())))
+
+
+def category_spellings(reviews: DataFrame) -> DataFrame:
+    """Per category, ignoring case and surrounding spaces, the spelling that most reviews have.
+
+    Returns ``category_key, spelling``; of equally common spellings, the first
+    in code point order.
+    """
+    trimmed = F.trim("product_category")
+    return (
+        filter_not_null(reviews, "product_category")
+        .groupBy(trimmed.alias("spelling"))
+        .agg(count_rows("n"))
+        .groupBy(F.lower("spelling").alias("category_key"))
+        .agg(F.min(F.struct(-F.col("n"), F.col("spelling").alias("spelling"))).alias("best"))
+        .select("category_key", "best.spelling")
+    )
+
+
+def unify_categories(reviews: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``reviews`` with every category in the spelling that :func:`category_spellings` chose."""
+    return (
+        reviews.withColumn("category_key", F.lower(F.trim("product_category")))
+        .join(spellings, "category_key", "left")
+        .withColumn("product_category", F.col("spelling"))
+        .select(*REVIEW_COLUMNS)
+    )

@@ -17,6 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions import count_rows, rounded_rating
+from reviewlens.operators.filters import filter_not_null
+
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 SLICE_ROWS = 10000
@@ -84,3 +87,23 @@ def sample_slice(
     if columns is not None:
         df = df.select(*columns)
     return sample_rows(df, fraction, seed).limit(n)
+
+
+def sample_accuracy(reviews: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Per category: reviews and mean rating of the whole table and of the sample, and how far the means lie apart."""
+    rated = filter_not_null(reviews, "product_category").select("product_category", "star_rating")
+    sampled = sample_rows(reviews.select("product_category", "star_rating"), fraction, seed)
+    whole = rated.groupBy("product_category").agg(count_rows(), rounded_rating())
+    part = (
+        filter_not_null(sampled, "product_category")
+        .groupBy("product_category")
+        .agg(count_rows("sample_reviews"), rounded_rating("sample_avg_rating"))
+    )
+    return whole.join(part, "product_category", "left").select(
+        "product_category",
+        "n_reviews",
+        "avg_rating",
+        F.coalesce("sample_reviews", F.lit(0)).alias("sample_reviews"),
+        "sample_avg_rating",
+        F.round(F.col("sample_avg_rating") - F.col("avg_rating"), 2).alias("rating_gap"),
+    )

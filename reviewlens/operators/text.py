@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions import count_rows
+from reviewlens.functions import count_rows, rounded_rating
 
 # Line-break markup as it appears in exported bodies (<br />, <br/>, <BR>).
 LINE_BREAK = r"(?i)<br\s*/?>"
@@ -45,8 +45,8 @@ def copied_review_bodies(reviews: DataFrame) -> DataFrame:
     and the lowest review_id as an example.  Blank bodies are left out;
     re-delivered copies of one review count once.
 
-    Grouping is by the hash of the whole text, so the shuffle carries
-    32-byte keys rather than texts, and each group combines on the map side.
+    Reviews are grouped by the hash of the whole text, so no text is shuffled,
+    and first reduced to one row per hash and review, whose copies are equal.
     """
     body = F.col("review_body")
     keyed = reviews.where(body.isNotNull() & (F.length(F.trim(body)) > 0)).select(
@@ -55,13 +55,33 @@ def copied_review_bodies(reviews: DataFrame) -> DataFrame:
         F.sha2(body, 256).alias("body_hash"),
         F.length(body).alias("body_chars"),
     )
+    per_review = keyed.groupBy("body_hash", "review_id").agg(
+        F.max("body_chars").alias("body_chars"), F.max("customer_id").alias("customer_id")
+    )
     return (
-        keyed.groupBy("body_hash")
+        per_review.groupBy("body_hash")
         .agg(
             F.max("body_chars").alias("body_chars"),
-            F.count_distinct("review_id").alias("n_reviews"),
+            F.count(F.lit(1)).alias("n_reviews"),
             F.count_distinct("customer_id").alias("n_customers"),
             F.min("review_id").alias("example_review_id"),
         )
         .where(F.col("n_reviews") > 1)
     )
+
+
+def word_ratings(reviews: DataFrame) -> DataFrame:
+    """Every word of the review bodies with the reviews that use it and their mean rating.
+
+    A word is a run of letters, combining marks and digits in lower case.  In
+    exported bodies ``<br />`` stands for a space and ``&#34;`` for a quote.
+    Bodies that are not valid UTF-8 are left out.
+    """
+    body = F.replace(F.replace("review_body", F.lit("<br />"), F.lit(" ")), F.lit("&#34;"), F.lit('"'))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(body), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)))
+    return (
+        reviews.where(F.is_valid_utf8("review_body"))
+        .select(F.explode(words).alias("word"), "star_rating")
+        .groupBy("word")
+        .agg(count_rows(), rounded_rating())
+    )

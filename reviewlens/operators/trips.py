@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.joins import MAX_BROADCAST_ROWS, join_small_side
+from reviewlens.session import stored
 
 # The month a trip file covers: [PERIOD_START, PERIOD_END) in local time.
 PERIOD_START = "2023-01-01 00:00:00"
@@ -173,7 +173,6 @@ def fare_outliers(
     trips: DataFrame,
     factor: float = 20.0,
     accuracy: int = 10000,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Trips with a negative fare (refunds) or a fare over ``factor`` times their rate code's median.
 
@@ -183,9 +182,8 @@ def fare_outliers(
     via ``percentile_approx``, so a handful of wild fares cannot move them.
 
     The per-rate-code table holds one row per code while one code holds most
-    trips, so the join must not shuffle trips by rate code: the medians are
-    counted and broadcast when they are few (they always are for rate codes),
-    with a shuffle join beyond ``max_broadcast_rows``.
+    trips, so the join should not shuffle trips by rate code: the medians are
+    stored first, and Spark broadcasts them because it knows how small they are.
     """
     medians = (
         trips.where(F.col("fare_amount") > 0)
@@ -196,15 +194,43 @@ def fare_outliers(
     reason = F.when(fare < 0, "negative_fare").when(
         fare > F.lit(factor) * F.col("median_fare"), "extreme_fare"
     )
-    joined = join_small_side(
-        trips,
-        medians,
-        lambda t, m: t["ratecode_id"].eqNullSafe(m["median_ratecode_id"]),
-        "left",
-        max_broadcast_rows,
-    )
+    medians = stored(medians, "median-fares")
+    joined = trips.join(medians, trips["ratecode_id"].eqNullSafe(medians["median_ratecode_id"]), "left")
     return (
         joined.drop("median_ratecode_id")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
     )
+
+
+# Everything that is added up to the total charged.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
+
+def trip_charge_audit(trips: DataFrame) -> DataFrame:
+    """Trips whose total is not the sum of their charges, with that sum and the difference in whole cents.
+
+    A missing charge counts as 0.  Differences up to half a cent are noise of
+    the number format.
+    """
+    charges = sum((F.coalesce(c, F.lit(0.0)) for c in CHARGES[1:]), F.coalesce(CHARGES[0], F.lit(0.0)))
+    difference = F.col("total_amount") - charges
+    return trips.where(F.abs(difference) > 0.005).withColumns(
+        {"charges_sum": F.round(charges, 2), "difference": F.round(difference, 2)}
+    )
+
+
+TRIP_CHARGE_AUDIT_DUCKDB = f"""
+WITH t AS (SELECT *, {" + ".join(f"coalesce({c}, 0)" for c in CHARGES)} AS charges FROM taxi_trips)
+SELECT * EXCLUDE (charges), round(charges, 2) AS charges_sum, round(total_amount - charges, 2) AS difference
+FROM t WHERE abs(total_amount - charges) > 0.005
+"""

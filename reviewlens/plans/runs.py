@@ -9,10 +9,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import customers, overview, products, ratings, votes
+from reviewlens.operators import customers, overview, products, quality, ratings, votes
 from reviewlens.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, materialized_sample
 from reviewlens.plans.sql import query_view
+from reviewlens.session import stored
 from reviewlens.sinks import ExportCheckError, replace_parquet
+from reviewlens.sources import manifest
 from reviewlens.sources.files import audit_parquet_signatures
 from reviewlens.sources.landing import (
     NoUsableFileError,
@@ -64,6 +66,20 @@ def validate_parquet_input(spark: SparkSession, path: str) -> list[str]:
     return files
 
 
+# The columns that the reports below use; review texts are not among them.
+REPORT_COLUMNS = [
+    "review_id",
+    "customer_id",
+    "product_id",
+    "product_title",
+    "product_category",
+    "star_rating",
+    "helpful_votes",
+    "total_votes",
+    "verified_purchase",
+    "review_headline",
+]
+
 # The reports the course run produces on its sample, by name.
 SAMPLE_REPORTS = {
     "review_overview": overview.review_overview,
@@ -112,7 +128,7 @@ def review_analysis_run(
     overwrite), so give each run a fresh ``output_dir``.
     """
     validate_parquet_input(spark, reviews_path)
-    reviews = read_reviews(spark, reviews_path)
+    reviews = read_reviews(spark, reviews_path, REPORT_COLUMNS)
     written: dict[str, str] = {}
     with materialized_sample(reviews, fraction, seed) as sample:
         sample.count()  # fill the cache once before the reports read it concurrently
@@ -198,3 +214,48 @@ def assemble_review_dataset(landing: DataFrame, output_path: str) -> DataFrame:
         return replace_parquet(decode_fetch_rows(pick_fetches(landing, chosen)), output_path)
     finally:
         audit.unpersist()
+
+
+def refresh_review_table(held: DataFrame, landing: DataFrame, output_path: str) -> DataFrame:
+    """Store at ``output_path`` the reviews held and those newly landed, each review once.
+
+    A held review keeps its values.  The table of the run before is replaced
+    only once the new one is complete.  Beside it are stored
+    ``<output_path>-missing``, the paths with no readable download, and
+    ``<output_path>-without-id``, landed rows that name no review.
+    """
+    audit = audit_fetches(landing).persist()
+    try:
+        replace_parquet(paths_without_usable_copy(landing, audit), f"{output_path}-missing")
+        landed = stored(decode_fetch_rows(pick_fetches(landing, chosen_fetches(landing, audit))), "landed-reviews")
+    finally:
+        audit.unpersist()
+    replace_parquet(landed.where("review_id is null"), f"{output_path}-without-id")
+    new = landed.where("review_id is not null").join(held.select("review_id"), "review_id", "left_anti")
+    return replace_parquet(quality.dedupe_reviews(held).unionByName(quality.dedupe_reviews(new)), output_path)
+
+
+def clean_review_table(reviews: DataFrame, output_path: str) -> DataFrame:
+    """Store at ``output_path`` one row per sound review, with one spelling per category.
+
+    Reviews with broken text, impossible ratings or votes, or a date before
+    the collection period are stored at ``<output_path>-rejected`` with every
+    reason that applies.
+    """
+    judged = stored(quality.dedupe_reviews(reviews).withColumn("reasons", quality.reject_reasons()), "judged-reviews")
+    replace_parquet(judged.where(F.size("reasons") > 0), f"{output_path}-rejected")
+    accepted = judged.where(F.size("reasons") == 0).drop("reasons")
+    # Stored, so that Spark sees how few categories there are and need not shuffle reviews by category.
+    spellings = stored(quality.category_spellings(accepted), "category-spellings")
+    return replace_parquet(quality.unify_categories(accepted, spellings), output_path)
+
+
+def reconcile_landing_area(landing: DataFrame, source_files: DataFrame, output_path: str) -> DataFrame:
+    """Store the state of every published or landed path at ``output_path``.
+
+    The paths to fetch again, with their state, go to ``<output_path>-fetch-again``.
+    """
+    report = replace_parquet(manifest.reconcile_landing_area(landing, source_files), output_path)
+    again = report.where(F.col("status").isin(*manifest.FETCH_AGAIN)).select("path", "status")
+    replace_parquet(again, f"{output_path}-fetch-again")
+    return report

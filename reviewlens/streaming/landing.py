@@ -26,8 +26,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.session import path_exists
-from reviewlens.operators.joins import join_small_side
+from reviewlens.session import path_exists, stored
 from reviewlens.sources.landing import audit_fetches, decode_fetch_rows, pick_fetches
 from reviewlens.sources.parquet import REVIEW_COLUMNS
 
@@ -104,18 +103,8 @@ def current_reviews(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows of each path's current pick, from exactly one committed write of that fetch."""
     picks = _current_picks(registry).select("path", "fetch_id")
     one_write = registry.groupBy("fetch_id").agg(F.min("write_token").alias("write_token"))
-    current = join_small_side(
-        rows,
-        picks.select(F.col("path").alias("pick_path"), F.col("fetch_id").alias("pick_fetch_id")),
-        lambda r, p: (r["path"] == p["pick_path"]) & (r["fetch_id"] == p["pick_fetch_id"]),
-        "left_semi",
-    )
-    current = join_small_side(
-        current,
-        one_write.select(F.col("fetch_id").alias("w_fetch_id"), F.col("write_token").alias("w_token")),
-        lambda r, w: (r["fetch_id"] == w["w_fetch_id"]) & (r["write_token"] == w["w_token"]),
-        "left_semi",
-    )
+    writes = stored(picks.join(one_write, "fetch_id").select("path", "fetch_id", "write_token"), "current-writes")
+    current = rows.join(writes, ["path", "fetch_id", "write_token"], "left_semi")
     return current.select("path", "fetch_id", *REVIEW_COLUMNS)
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("product_reviews", "taxi_trips", "landing_files")
+TABLES = ("product_reviews", "taxi_trips", "landing_files", "source_files")
 
 
 @pytest.fixture(scope="session")

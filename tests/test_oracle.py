@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from reviewlens import jobs
-from reviewlens.operators import customers, overview, products, quality, ratings, trips, votes
-from reviewlens.sources import landing
+from reviewlens.operators import baskets, customers, overview, products, quality, ratings, trips, votes
+from reviewlens.sources import landing, manifest
 from tests.helpers import bag
 
 CASES = [
@@ -57,6 +57,12 @@ CASES = [
     (jobs.category_spelling_variants, quality.CATEGORY_SPELLING_VARIANTS_DUCKDB),
     (jobs.category_rating_trend, ratings.CATEGORY_RATING_TREND_DUCKDB),
     (jobs.vine_ratings, ratings.VINE_RATINGS_DUCKDB),
+    (jobs.trip_charge_audit, trips.TRIP_CHARGE_AUDIT_DUCKDB),
+    (jobs.customer_retention, customers.CUSTOMER_RETENTION_DUCKDB),
+    (jobs.product_rating_drift, products.PRODUCT_RATING_DRIFT_DUCKDB),
+    (jobs.products_reviewed_together, baskets.PRODUCTS_REVIEWED_TOGETHER_DUCKDB),
+    (jobs.audit_file_checksums, manifest.AUDIT_FILE_CHECKSUMS_DUCKDB),
+    (jobs.reconcile_landing_area, manifest.RECONCILE_LANDING_AREA_DUCKDB),
 ]
 
 

@@ -59,17 +59,30 @@ def test_grouped_reports_combine_before_the_shuffle(spark, sf001):
             )
 
 
-def test_small_sides_are_broadcast_only_when_counted_small(spark, sf001):
-    from reviewlens.operators import customers, trips
-    from reviewlens.sources.parquet import read_reviews, read_trips
-    from tests.helpers import bag
-
-    trips_df = read_trips(spark, f"{sf001}/taxi_trips.parquet")
-    small = trips.fare_outliers(trips_df)
-    assert "BroadcastHashJoin" in _plan(small) or "BroadcastNestedLoopJoin" in _plan(small)
-    large = trips.fare_outliers(trips_df, max_broadcast_rows=1)
-    assert bag(small.collect()) == bag(large.collect())
-    reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
-    assert bag(customers.customer_rating_bias(reviews).collect()) == bag(
-        customers.customer_rating_bias(reviews, max_broadcast_rows=1).collect()
+def test_small_stored_sides_are_broadcast(spark, sf001):
+    from reviewlens.operators import trips
+    from reviewlens.sources.landing import chosen_fetches, pick_fetches
+    from reviewlens.sources.parquet import read_trips
+
+    assert "Broadcast" in _plan(trips.fare_outliers(read_trips(spark, f"{sf001}/taxi_trips.parquet")))
+    landing = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    assert "BroadcastHashJoin" in _plan(pick_fetches(landing, chosen_fetches(landing)))
+
+
+def test_heavy_products_beyond_the_sketch_size(spark):
+    from reviewlens.operators import products
+
+    # Product 0 has a tenth of 100,000 rows, product 1 a fiftieth; 88,000 others have one each.
+    rows = spark.range(100_000).selectExpr(
+        "case when id % 10 = 0 then '0' when id % 50 = 1 then '1' when id % 1000 = 2 then null"
+        " else string(id) end as product_id"
     )
+    got = {r.product_id: r.est_reviews for r in products.approx_top_products(rows, tracked=4096).collect()}
+    assert set(got) == {"0", "1"}
+    assert abs(got["0"] - 10_000) <= 500 and abs(got["1"] - 2_000) <= 500
+
+
+def test_course_run_reads_no_review_texts():
+    from reviewlens.plans.runs import REPORT_COLUMNS
+
+    assert "review_body" not in REPORT_COLUMNS

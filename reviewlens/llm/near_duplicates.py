@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.storage import long_array, stored
+from reviewlens.llm.constants import long_array
 from reviewlens.llm.words import LOWER, hashes, shingles, utf8
+from reviewlens.session import stored
 
 BITS = 64
 # A probe is a row to shuffle, a candidate pair a row to verify after the join.

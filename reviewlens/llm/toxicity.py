@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import long_array, stored
+from reviewlens.llm.constants import long_array
 from reviewlens.llm.words import LOWER, hashes, utf8
+from reviewlens.session import stored
 
 # Lower-cases A-Z and turns every other ASCII character but digits into a space.
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)

@@ -22,7 +22,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import long_array, stored
+from reviewlens.llm.constants import long_array
+from reviewlens.session import stored
 
 RULE_SCHEMA = "host string, path string, verdict string"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -87,6 +87,7 @@ def mix_sources(
     shards: int = 8,
     seed: int = 23,
     bins: int = 1024,
+    bin_rows: int = 16_384,
     max_sources: int = 100_000,
 ) -> DataFrame:
     """Add to every row of ``docs`` which of its words the mix takes.
@@ -101,6 +102,8 @@ def mix_sources(
 
     Null and wordless texts have size 0 and are never taken.  Repeated rows
     count as separate documents.  Reruns agree whatever the partitioning.
+    Rows are put in order within bins, of which there are at least ``bins`` and
+    so many that one holds about ``bin_rows`` rows, however large a source is.
     One row per source goes through the driver; more than ``max_sources``
     raise a ``ValueError``.
     """
@@ -108,8 +111,9 @@ def mix_sources(
     docs = docs.drop(*added)
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     turn = F.xxhash64(F.lit(seed), "doc_id", "text")
+    bins = max(bins, docs.count() // bin_rows)
     sized = docs.withColumns(
-        {"size": word_count("text"), "_key": key, "_turn": turn, "_bin": F.pmod(F.shiftright(turn, 40), F.lit(bins))}
+        {"size": word_count("text"), "_key": key, "_turn": turn, "_bin": F.pmod(F.shiftright(turn, 32), F.lit(bins))}
     )
     # Running totals in two steps, so that no task has to hold a whole source.
     totals = stored(sized.groupBy("_key", "_bin").agg(F.sum("size").alias("words")), "source-bins")

@@ -300,6 +300,11 @@ def customer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_rating_bias(_reviews(spark, data_dir))
 
 
+def suspicious_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a customer reviewed many products with the same stars or copied bodies."""
+    return customers.suspicious_reviewers(_reviews(spark, data_dir))
+
+
 def verified_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and mean ratings of verified and unverified purchases."""
     return customers.verified_ratings(_reviews(spark, data_dir))
@@ -357,8 +362,8 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded 10% sample of the review rows."""
-    return sampling.sample_rows(_reviews(spark, data_dir))
+    """Seeded 10% sample of the review rows, kept for later reports until the caller unpersists it."""
+    return sampling.materialize_sample(_reviews(spark, data_dir))
 
 
 def sample_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,15 +427,21 @@ def sql_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 # Exports and runs.
 
 
-def export_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category ratings over all reviews, stored with a safe replace and read back."""
-    target = f"{run_dir(spark, 'export_category_ratings')}/category_ratings"
+def export_category_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Category ratings over all reviews, stored with a safe replace and read back.
+
+    ``target`` names the table to replace; without it, each run stores a new one.
+    """
+    target = target or f"{run_dir(spark, 'export_category_ratings')}/category_ratings"
     return runs.export_category_ratings(_reviews(spark, data_dir), target)
 
 
-def safe_replace_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded review table stored with a safe replace; returns the stored table."""
-    target = f"{run_dir(spark, 'safe_replace_output')}/reviews"
+def safe_replace_output(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The decoded review table stored with a safe replace; returns the stored table.
+
+    ``target`` names the table to replace; without it, each run stores a new one.
+    """
+    target = target or f"{run_dir(spark, 'safe_replace_output')}/reviews"
     return replace_parquet(_reviews(spark, data_dir), target)
 
 
@@ -528,6 +539,11 @@ def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.daily_trip_counts(_trips(spark, data_dir))
 
 
+def trip_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that look billed more than once, with the amount charged too much."""
+    return trips.trip_duplicates(_trips(spark, data_dir))
+
+
 def trips_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare per weekday and hour of pickup."""
     return trips.trips_by_pickup_hour(_trips(spark, data_dir))

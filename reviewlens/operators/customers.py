@@ -224,3 +224,47 @@ SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_sinc
 FROM m JOIN c USING (customer_id) JOIN s USING (cohort_month)
 GROUP BY 1, 2
 """
+
+
+def suspicious_reviewers(reviews: DataFrame, min_products: int = 3) -> DataFrame:
+    """Days on which a customer reviewed many products all alike: with the same stars, or with copied bodies.
+
+    One row per customer and day with at least ``min_products`` products.
+    ``star_rating`` is set where every review of the day carries that rating;
+    ``n_copied`` counts reviews whose body repeats another one of the day.
+    Blank bodies are not copies, and a re-delivered review counts once.
+    """
+    body = F.when(F.trim("review_body") != "", F.xxhash64("review_body"))
+    once = (
+        reviews.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        # Hashes stand for the bodies, so that no text is shuffled.
+        .select("customer_id", "review_date", "review_id", "product_id", "star_rating", body.alias("body"))
+        .distinct()
+    )
+    same_stars = (F.min("star_rating") == F.max("star_rating")) & (F.count("star_rating") == F.count(F.lit(1)))
+    return (
+        once.groupBy("customer_id", "review_date")
+        .agg(
+            F.count_distinct("product_id").alias("n_products"),
+            count_rows(),
+            F.when(same_stars, F.min("star_rating")).alias("star_rating"),
+            (F.count("body") - F.count_distinct("body")).alias("n_copied"),
+        )
+        .where((F.col("n_products") >= min_products) & (F.col("star_rating").isNotNull() | (F.col("n_copied") > 0)))
+    )
+
+
+SUSPICIOUS_REVIEWERS_DUCKDB = """
+WITH r AS (
+  SELECT DISTINCT customer_id, review_date, review_id, product_id, star_rating,
+         CASE WHEN trim(review_body::VARCHAR) <> '' THEN review_body END AS body
+  FROM product_reviews WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+), d AS (
+  SELECT customer_id, review_date, count(DISTINCT product_id) AS n_products, count(*) AS n_reviews,
+         CASE WHEN min(star_rating) = max(star_rating) AND count(star_rating) = count(*)
+              THEN min(star_rating) END AS star_rating,
+         count(body) - count(DISTINCT body) AS n_copied
+  FROM r GROUP BY customer_id, review_date
+)
+SELECT * FROM d WHERE n_products >= 3 AND (star_rating IS NOT NULL OR n_copied > 0)
+"""

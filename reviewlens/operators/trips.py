@@ -7,7 +7,7 @@ applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.session import stored
@@ -234,3 +234,59 @@ WITH t AS (SELECT *, {" + ".join(f"coalesce({c}, 0)" for c in CHARGES)} AS charg
 SELECT * EXCLUDE (charges), round(charges, 2) AS charges_sum, round(total_amount - charges, 2) AS difference
 FROM t WHERE abs(total_amount - charges) > 0.005
 """
+
+
+# Trips equal in these could be one ride recorded more than once.
+SAME_RIDE = ("vendor_id", "pu_location_id", "do_location_id", "total_amount")
+
+
+def trip_duplicates(trips: DataFrame) -> DataFrame:
+    """Rides that look billed more than once, with the amount charged too much.
+
+    Trips of one vendor between the same zones with the same positive total
+    belong together when they overlap in time, directly or through others, or
+    start in the same second.  Trips that end before they start are left out.
+    """
+    in_order = Window.partitionBy(*SAME_RIDE).orderBy("pickup_datetime", "dropoff_datetime")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pickup = F.col("pickup_datetime")
+    follows = (pickup < F.max("dropoff_datetime").over(earlier)) | (pickup == F.lag(pickup).over(in_order))
+    return (
+        trips.where((F.col("total_amount") > 0) & (F.col("dropoff_datetime") >= pickup))
+        .select(*SAME_RIDE, "pickup_datetime", "dropoff_datetime")
+        .withColumn("new_ride", F.when(follows, 0).otherwise(1))
+        .withColumn("ride", F.sum("new_ride").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*SAME_RIDE, "ride")
+        .agg(
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("dropoff_datetime").alias("last_dropoff"),
+            F.count(F.lit(1)).alias("n_trips"),
+        )
+        .where(F.col("n_trips") > 1)
+        .withColumn("overcharged", F.round((F.col("n_trips") - 1) * F.col("total_amount"), 2))
+        .drop("ride")
+    )
+
+
+TRIP_DUPLICATES_DUCKDB = """
+WITH t AS (
+  SELECT *, row_number() OVER (ORDER BY pickup_datetime, dropoff_datetime) AS i
+  FROM taxi_trips WHERE total_amount > 0 AND dropoff_datetime >= pickup_datetime
+), starts AS (
+  SELECT *, NOT EXISTS (
+    SELECT 1 FROM t e
+    WHERE e.vendor_id = t.vendor_id AND e.pu_location_id = t.pu_location_id
+      AND e.do_location_id = t.do_location_id AND e.total_amount = t.total_amount AND e.i < t.i
+      AND (e.dropoff_datetime > t.pickup_datetime OR e.pickup_datetime = t.pickup_datetime)
+  ) AS is_new
+  FROM t
+), rides AS (
+  SELECT *, count(*) FILTER (is_new) OVER (
+    PARTITION BY vendor_id, pu_location_id, do_location_id, total_amount ORDER BY i) AS ride
+  FROM starts
+)
+SELECT vendor_id, pu_location_id, do_location_id, total_amount, min(pickup_datetime) AS first_pickup,
+       max(dropoff_datetime) AS last_dropoff, count(*) AS n_trips,
+       round((count(*) - 1) * total_amount, 2) AS overcharged
+FROM rides GROUP BY vendor_id, pu_location_id, do_location_id, total_amount, ride HAVING count(*) > 1
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 import unicodedata
 from collections import defaultdict
@@ -58,6 +59,20 @@ def test_products_reviewed_together_and_suggestions(spark):
     assert suggested[4][0] == "A" and suggested[7][0] == "D" and suggested[8][0] == "B"
 
 
+def test_suggestions_find_what_was_held_out(spark):
+    """Made-up customers review products of their own taste; one review of each is hidden."""
+    pick = random.Random(5)
+    hidden, rows = {}, []
+    for customer in range(500):
+        taste = customer % 5
+        *seen, hidden[customer] = pick.sample([f"{taste}-{i}" for i in range(20)], 6)
+        rows += [review(f"{customer}-{p}", customer, p) for p in seen]
+    got = baskets.recommend_products(spark.createDataFrame(rows, REVIEW_SCHEMA)).collect()
+    hits = sum(r.product_id == hidden[r.customer_id] for r in got)
+    # Five of the fifteen unseen products of the taste find a third; five of all products a twentieth.
+    assert hits / len(hidden) > 0.25
+
+
 def test_sample_accuracy_laws(spark, sf001):
     reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
     got = sampling.sample_accuracy(reviews).collect()

@@ -58,6 +58,8 @@ CASES = [
     (jobs.category_rating_trend, ratings.CATEGORY_RATING_TREND_DUCKDB),
     (jobs.vine_ratings, ratings.VINE_RATINGS_DUCKDB),
     (jobs.trip_charge_audit, trips.TRIP_CHARGE_AUDIT_DUCKDB),
+    (jobs.trip_duplicates, trips.TRIP_DUPLICATES_DUCKDB),
+    (jobs.suspicious_reviewers, customers.SUSPICIOUS_REVIEWERS_DUCKDB),
     (jobs.customer_retention, customers.CUSTOMER_RETENTION_DUCKDB),
     (jobs.product_rating_drift, products.PRODUCT_RATING_DRIFT_DUCKDB),
     (jobs.products_reviewed_together, baskets.PRODUCTS_REVIEWED_TOGETHER_DUCKDB),

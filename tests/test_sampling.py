@@ -25,8 +25,11 @@ def test_sample_size_and_subset(spark, sf001):
 
 
 def test_sample_repeats_on_same_layout(spark, sf001):
-    a = jobs.sample_reviews(spark, sf001).select("review_id").collect()
-    b = jobs.sample_reviews(spark, sf001).select("review_id").collect()
+    kept = jobs.sample_reviews(spark, sf001)
+    assert kept.is_cached
+    a = kept.select("review_id").collect()
+    kept.unpersist()
+    b = sampling.sample_rows(jobs.decode_review_text(spark, sf001)).select("review_id").collect()
     assert a == b
 
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens import jobs
 from reviewlens.operators import ratings
 from reviewlens.plans.runs import export_category_ratings
 from reviewlens.sinks import replace_parquet
@@ -66,6 +67,16 @@ def test_export_reads_back_category_ratings(spark, scratch):
     assert rows(stored.collect()) == rows(ratings.category_ratings(edge).collect())
 
 
+def test_jobs_replace_a_lasting_table(spark, sf001, scratch):
+    for job, name in ((jobs.export_category_ratings, "ratings"), (jobs.safe_replace_output, "reviews")):
+        first = rows(job(spark, sf001, target=f"{scratch}/{name}").collect())
+        again = rows(job(spark, sf001, target=f"{scratch}/{name}").collect())
+        assert sorted(again, key=repr) == sorted(first, key=repr) and first
+        # The replaced table is kept aside, and nothing half-written is left.
+        kept = [f for f in os.listdir(scratch) if name in f and f != name]
+        assert len(kept) == 1 and "replaced" in kept[0]
+
+
 def test_nested_columns_pass_the_schema_check(spark, scratch):
     df = spark.range(4).select(
         (F.col("id") % 2).alias("k"), F.col("id").cast("string").alias("v")

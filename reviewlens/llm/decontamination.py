@@ -6,7 +6,8 @@ item is a tiny part of a long document.  So documents are partitioned by size,
 and the signature grows with the size class: the hash space is cut into about
 eight times as many bins as the document has shingles, and the signature holds
 the smallest hash of each bin.  A shared shingle is then nearly always its
-bin's smallest hash, whatever the document's length.
+bin's smallest hash, whatever the document's length.  Items with few shingles
+cannot spare any, so a signature also keeps every hash that such an item has.
 
 1. A bit field of fixed size tells which hashes occur in any item.  It lets
    each task drop nearly all of a document's signature on the spot.
@@ -29,6 +30,8 @@ from reviewlens.session import stored
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
 BINS_PER_SHINGLE = 8
 FILTER_BITS = 1 << 23
+# Items with at most this many shingles are short.  With more, a signature practically never lacks half of them.
+SHORT_ITEM = 16
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -47,6 +50,12 @@ def signature(found: np.ndarray, size: int) -> np.ndarray:
     return found[np.flatnonzero(np.diff(bins, prepend=bins[:1] + np.uint64(1)))]
 
 
+def is_set(bits: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which hashes fall on a set bit of a field made by :func:`_bit_field`."""
+    at = (found & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
+
+
 def _item_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """``item_id, words, shingle, hash``: the distinct shingles of every item and their length in words."""
 
@@ -103,12 +112,13 @@ def find_benchmark_items(
     # Shingle lengths: the full one, and those of items too short for it (fewer than shingle_words).
     lengths = sorted(r["words"] for r in parts.select("words").distinct().collect())
     sizes = parts.groupBy("item_id", "words").agg(F.count("*").alias("n_shingles"))
-    # Four bytes for every 32 hashes, the same for every benchmark and corpus.
+    short = parts.join(sizes.where(F.col("n_shingles") <= SHORT_ITEM), ["item_id", "words"], "left_semi")
+    # Four bytes for every 32 bits, the same for every benchmark and corpus.
     field = spark.sparkContext.broadcast(_bit_field(parts))
+    short_field = spark.sparkContext.broadcast(_bit_field(short))
 
     @F.arrow_udf("array<struct<words: bigint, hash: bigint>>")
     def matching(texts: pa.Array) -> pa.Array:
-        bits = field.value
         rows = []
         for text in utf8(texts):
             words = plain_words(text)
@@ -118,9 +128,8 @@ def find_benchmark_items(
                     continue
                 own = np.unique(hashes(shingles(words, n)))
                 signs = signature(own, size_class(own))
-                at = (signs & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                maybe = (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1
-                found += [{"words": n, "hash": h} for h in signs[maybe == 1].view(np.int64).tolist()]
+                signs = np.union1d(signs[is_set(field.value, signs)], own[is_set(short_field.value, own)])
+                found += [{"words": n, "hash": h} for h in signs.view(np.int64).tolist()]
             rows.append(found)
         kind = pa.struct([("words", pa.int64()), ("hash", pa.int64())])
         return pa.array(rows, pa.list_(kind))
@@ -141,14 +150,11 @@ def find_benchmark_items(
 
     @F.arrow_udf("array<binary>")
     def all_shingles(texts: pa.Array) -> pa.Array:
-        bits = field.value
         rows = []
         for text in utf8(texts):
             words = plain_words(text)
             found = list({s for n in lengths if len(words) >= n for s in shingles(words, n)})
-            at = (hashes(found) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-            maybe = (bits[at >> 5] >> (at & 31).astype(np.uint32)) & 1
-            rows.append([found[i] for i in np.flatnonzero(maybe)])
+            rows.append([found[i] for i in np.flatnonzero(is_set(field.value, hashes(found)))])
         return pa.array(rows, pa.list_(pa.binary()))
 
     held = (

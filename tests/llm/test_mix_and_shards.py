@@ -44,6 +44,9 @@ def test_mix_meets_its_targets(spark):
     assert max(per_shard) - min(per_shard) <= 32
     again = mix_sources(docs.repartition(7), block_words=16, bins=4).collect()
     assert sorted(again) == sorted(rows)
+    # The number of bins grows with the corpus.
+    many = mix_sources(docs, block_words=16, bins=1, bin_rows=9).collect()
+    assert all(abs(sum(r["taken"] for r in many if r["source"] == s) - t) <= 16 for s, t in {(r["source"], r["target"]) for r in rows})
 
 
 def test_mixed_texts_are_the_taken_words(spark):

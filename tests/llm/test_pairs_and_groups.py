@@ -127,6 +127,16 @@ def test_items_are_found_in_long_documents(spark):
     assert sorted(r["doc_id"] for r in remove_contaminated(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_every_short_item_is_found_in_a_long_document(spark):
+    words = prose(9, 6000).split()
+    docs = documents(spark, [" ".join(words), prose(10, 3000)])
+    # One to four shingles each, so that none can be spared.
+    pieces = [(i, " ".join(words[20 * i : 20 * i + 5 + i % 4])) for i in range(300)]
+    items = spark.createDataFrame(pieces, "item_id long, text string")
+    found = find_benchmark_items(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, i) for i in range(300)]
+
+
 def test_decontamination_of_odd_and_empty_tables(spark):
     docs = with_clashing_columns(odd_documents(spark))
     items = spark.createDataFrame([(1, prose(5, 60))], "item_id long, text string")

@@ -28,6 +28,8 @@ from reviewlens.llm.words import hashes, utf8, word_count
 BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 PART_NGRAMS = 1 << 21
+# Corpus counts are exact to 2**24 and rounded to seven digits above; they may exceed any 32-bit integer.
+TOTAL = np.float32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,7 +71,7 @@ class Block:
                 self.doc[ends] * len(self.keys) + places, return_inverse=True, return_counts=True
             )
             count = np.zeros(n_words)
-            count[ends] = totals[places] - own[same]
+            count[ends] = np.maximum(totals[places] - own[same], 0)
             others.append(count)
         rest = np.maximum(corpus_words - self.lengths[self.doc], 1)
         # A word found nowhere else counts as half an occurrence.
@@ -112,7 +114,7 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
         asked = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
         counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
         _, places = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(places, counts)[places].astype(np.uint32)
+        totals = np.bincount(places, counts)[places].astype(TOTAL)
         ends = np.cumsum([len(a) for a in asked])[:-1]
         return pa.table(
             {
@@ -127,7 +129,7 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
         by_part = dict(zip(answers["part"].to_pylist(), answers["totals"].to_pylist()))
         totals = np.zeros(len(own.keys))
         for part, at in own.parts(n_parts):
-            totals[at] = np.frombuffer(by_part[part], np.uint32)
+            totals[at] = np.frombuffer(by_part[part], TOTAL)
         return pa.table(
             {
                 "doc_id": documents["doc_id"],

@@ -73,6 +73,23 @@ def test_suggestions_find_what_was_held_out(spark):
     assert hits / len(hidden) > 0.25
 
 
+def test_suggestions_reach_rarely_reviewed_products(spark):
+    """Made-up circles of six customers share ten products that nobody else reviews; one of each is hidden."""
+    pick = random.Random(6)
+    hidden, rows = {}, []
+    for customer in range(3000):
+        circle = customer // 6
+        *seen, hidden[customer] = pick.sample([f"{circle}-{i}" for i in range(10)], 8)
+        rows += [review(f"{customer}-{p}", customer, p) for p in seen]
+    # One customer has reviewed far more than the others, and still gets suggestions.
+    rows += [review(f"all-{i}", 3000, f"{i}-0") for i in range(400)]
+    got = baskets.recommend_products(spark.createDataFrame(rows, REVIEW_SCHEMA)).collect()
+    assert len(got) == 5 * 3001
+    hits = sum(r.product_id == hidden.get(r.customer_id) for r in got)
+    # Each circle has three unseen products for a customer, of 5,000 in all.
+    assert hits / len(hidden) > 0.25
+
+
 def test_sample_accuracy_laws(spark, sf001):
     reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
     got = sampling.sample_accuracy(reviews).collect()

@@ -5,12 +5,12 @@ the n-gram occurs nowhere else, the score backs off to the shorter n-gram and
 is multiplied by ``BACKOFF``.  A document's own occurrences are never counted,
 so copying nothing scores like unseen text.
 
-N-grams travel as 64-bit hashes in packed arrays rather than one row each:
+N-grams travel as sorted 64-bit hashes in packed arrays rather than one row each:
 
 1. Documents are dealt into blocks that fit in memory.  A block lists its
-   distinct n-grams with their counts, cut up by hash into parts.
-2. Every part adds up the counts of all blocks, and answers each block with the
-   totals of the n-grams it asked for.
+   distinct n-grams with their counts, cut into parts by ranges of the hash.
+2. Every part adds up the counts of all blocks, and answers each block with how
+   often the other blocks hold the n-grams it asked for.
 3. A block's documents meet the answers and sum up their scores.
 
 Frequent n-grams are counted within a block first, so none is hot.
@@ -28,11 +28,24 @@ from reviewlens.llm.words import hashes, utf8, word_count
 BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 PART_NGRAMS = 1 << 21
-# Corpus counts are exact to 2**24 and rounded to seven digits above; they may exceed any 32-bit integer.
-TOTAL = np.float32
+# Counts in other blocks are exact to 2**24 and rounded to seven digits above; they may exceed any 32-bit integer.
+ELSEWHERE = np.float32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers without loss, all their first bytes together, then all second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type, n: int) -> np.ndarray:
+    """The ``n`` numbers that :func:`pack` was given."""
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
 class Block:
     """The n-grams of some documents, as hashes and as positions in the list of distinct ones."""
 
@@ -55,12 +68,11 @@ class Block:
         self.keys, places, self.counts = np.unique(np.concatenate(kept), return_inverse=True, return_counts=True)
         self.places = np.split(places, np.cumsum([len(k) for k in kept])[:-1])
 
-    def parts(self, n_parts: int):
-        """The positions of the distinct n-grams that belong to each part that has any."""
-        part = (self.keys % np.uint64(n_parts)).astype(np.int64)
-        by_part = np.argsort(part, kind="stable")
-        found, starts = np.unique(part[by_part], return_index=True)
-        return zip(found.tolist(), np.split(by_part, starts[1:]))
+    def parts(self, n_parts: int) -> list[tuple[int, slice]]:
+        """Where the distinct n-grams of each part stand, for the parts that have any."""
+        part = (self.keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+        found, starts = np.unique(part, return_index=True)
+        return list(zip(found.tolist(), map(slice, starts, [*starts[1:], len(part)])))
 
     def scores(self, totals: np.ndarray, corpus_words: int) -> np.ndarray:
         """The summed log score of each document, given the corpus counts of ``keys``."""
@@ -84,7 +96,7 @@ class Block:
         return np.bincount(self.doc, np.log(score), len(self.lengths))
 
 
-def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """Score every row of ``docs(doc_id, text)``: ``doc_id, n_words, log_score, mean_log_score``.
 
     ``log_score`` sums the natural logarithm of the word scores; the mean is per
@@ -103,33 +115,37 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     def ask(table: pa.Table) -> pa.Table:
         own = Block(table["text"].combine_chunks(), order)
         rows = [
-            {"part": part, "block": table["block"][0].as_py(), "keys": own.keys[at].tobytes(),
-             "counts": own.counts[at].astype(np.uint32).tobytes()}
+            {"part": part, "block": table["block"][0].as_py(), "n": at.stop - at.start,
+             # Steps between sorted hashes are smaller numbers than the hashes.
+             "steps": pack(np.diff(own.keys[at], prepend=np.uint64(0))),
+             "counts": pack(own.counts[at].astype(np.uint32))}
             for part, at in own.parts(n_parts)
         ]
-        kinds = [("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]
+        numbers, packed = ("part", "block", "n"), ("steps", "counts")
+        kinds = [(name, pa.int64()) for name in numbers] + [(name, pa.binary()) for name in packed]
         return pa.Table.from_pylist(rows, pa.schema(kinds))
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+        sizes = table["n"].to_pylist()
+        asked = [unpack(k, np.uint64, n).cumsum(dtype=np.uint64) for k, n in zip(table["steps"].to_pylist(), sizes)]
+        counts = np.concatenate([unpack(c, np.uint32, n) for c, n in zip(table["counts"].to_pylist(), sizes)])
         _, places = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(places, counts)[places].astype(TOTAL)
-        ends = np.cumsum([len(a) for a in asked])[:-1]
+        elsewhere = (np.bincount(places, counts)[places] - counts).astype(ELSEWHERE)
+        ends = np.cumsum(sizes)[:-1]
         return pa.table(
             {
                 "block": table["block"],
                 "part": table["part"],
-                "totals": pa.array([t.tobytes() for t in np.split(totals, ends)], pa.binary()),
+                "elsewhere": pa.array([pack(e) for e in np.split(elsewhere, ends)], pa.binary()),
             }
         )
 
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
         own = Block(documents["text"].combine_chunks(), order)
-        by_part = dict(zip(answers["part"].to_pylist(), answers["totals"].to_pylist()))
-        totals = np.zeros(len(own.keys))
+        by_part = dict(zip(answers["part"].to_pylist(), answers["elsewhere"].to_pylist()))
+        totals = own.counts.astype(float)
         for part, at in own.parts(n_parts):
-            totals[at] = np.frombuffer(by_part[part], TOTAL)
+            totals[at] += unpack(by_part[part], ELSEWHERE, at.stop - at.start)
         return pa.table(
             {
                 "doc_id": documents["doc_id"],
@@ -140,9 +156,9 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
 
     answers = (
         dealt.groupBy("block")
-        .applyInArrow(ask, "part long, block long, keys binary, counts binary")
+        .applyInArrow(ask, "part long, block long, n long, steps binary, counts binary")
         .groupBy("part")
-        .applyInArrow(answer, "block long, part long, totals binary")
+        .applyInArrow(answer, "block long, part long, elsewhere binary")
     )
     scored = (
         dealt.groupBy("block")

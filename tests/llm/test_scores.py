@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.llm import boosted_trees, language_model
+from reviewlens.llm import boosted_trees, language_model, queries
 from reviewlens.llm.language_model import score_documents
 from reviewlens.llm.quality import COUNTS, count_statistics, judge_quality, keep_good_documents
 from reviewlens.llm.toxicity import score_toxicity
@@ -126,6 +126,14 @@ def test_language_model_against_plain_counts(spark, monkeypatch, order):
     assert got[60]["mean_log_score"] is None
 
 
+def test_word_order_beyond_pairs_counts(spark, scratch):
+    """The last text is made of common pairs, but nobody else has its three words in a row."""
+    texts = ["old red barn"] * 6 + ["new red car"] * 5 + ["old red car"]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    score = {r["doc_id"]: r["mean_log_score"] for r in queries.language_model_scores(spark, scratch).collect()}
+    assert score[11] < score[0] - 0.1
+
+
 def test_language_model_on_odd_tables(spark):
     docs = with_clashing_columns(odd_documents(spark))
     rows = score_documents(docs).select("doc_id", "n_words", F.isnan("log_score").alias("nan")).collect()

@@ -41,12 +41,13 @@ IMPLIED_ENDS = {
     **dict.fromkeys(GROUPS, (CELLS | ROWS | GROUPS | {"caption"}, {"table"})),
 }
 SPACES = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
-# A comment, a start tag with its attributes, an end tag, or a declaration.
+# A comment, a start tag with its attributes, an end tag, or a declaration.  A quote opens a quoted
+# value only right after the equals sign; anywhere else it is a character like any other.
 TAG = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|([a-zA-Z][^\s/>]*)([^>"']*+(?:"[^"]*"[^>"']*+|'[^']*'[^>"']*+)*+)>|/([a-zA-Z][^\s/>]*)[^>]*>|[!?/][^>]*>)""",
+    r"""<(?:!--.*?(?:-->|\Z)|([a-zA-Z][^\s/>]*)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))?+)*+)>|/([a-zA-Z][^\s/>]*)[^>]*>|[!?/][^>]*>)""",
     re.S,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*+)))?+""")
 LAYOUT_ATTRIBUTES = re.compile("hidden|style|colspan|start", re.I)
 # Their content is not markup; it ends at their own end tag.
 RAW = {tag: re.compile(f"</{tag}(?=[\\s/>])|\\Z", re.I) for tag in "script style textarea title iframe noscript".split()}

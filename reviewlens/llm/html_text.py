@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe object audio video canvas datalist".split())
+# Parts of drawings and formulas that are not displayed; elsewhere these names mean nothing.
+UNSEEN_PARTS = frozenset("annotation annotation-xml clippath defs desc marker mask metadata mphantom pattern symbol".split())
 # Lines between a block and what stands beside it: 2 leaves one empty line.
 GAPS = dict.fromkeys(
     "address article aside body center details dd div dt fieldset figcaption footer form header html legend li main "
@@ -141,7 +143,9 @@ class Renderer:
             if start:
                 start = start.lower()
                 self.start_tag(start, attributes)
-                if start in RAW:
+                if attributes.endswith("/") and self._in_graphic() and self.open[-1].tag == start:
+                    self._close()  # only there does a slash end an element
+                elif start in RAW:
                     stop = RAW[start].search(html, at).start()
                     self.add_text(html[at:stop])
                     at = stop
@@ -195,9 +199,16 @@ class Renderer:
         parent = self.open[-1]
         if not parent.gone:
             parent.flow.apart(GAPS.get(tag, 0))
-        self.open.append(Element(tag, parent, attributes))
+        element = Element(tag, parent, attributes)
+        if self._in_graphic():
+            element.gone |= tag in UNSEEN_PARTS
+            parent.flow.space |= tag == "text"  # each label of a drawing stands apart
+        self.open.append(element)
         self.tags[tag] += 1
 
+    def _in_graphic(self) -> bool:
+        return bool(self.tags["svg"] or self.tags["math"])
+
     def _end_implied(self, ended: set[str], fences: set[str]) -> None:
         if not any(self.tags[tag] for tag in ended):
             return

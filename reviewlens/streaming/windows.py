@@ -59,7 +59,8 @@ def windowed_daily_reviews(
     """
     spark = reviews.sparkSession
     oldest = _oldest_accepted(spark, output_path, lateness_days)
-    is_late = F.lit(False) if oldest is None else F.col("review_date") < F.lit(oldest)
+    # A review without a date is never late.
+    is_late = F.lit(False) if oldest is None else F.coalesce(F.col("review_date") < F.lit(oldest), F.lit(False))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         stamp = f"{datetime.now(timezone.utc).isoformat()} {uuid.uuid4().hex}"

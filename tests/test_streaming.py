@@ -159,6 +159,16 @@ def test_lateness_does_not_depend_on_micro_batches(spark, sf001, scratch):
         assert [r["review_date"] for r in windows.late_rows(spark, to[0]).collect()] == [older]
 
 
+def test_undated_reviews_count_on_every_call(spark, sf001, scratch):
+    source = pq.read_table(f"{sf001}/product_reviews.parquet")
+    day, to = dt.date(2015, 3, 1), (f"{scratch}/out", f"{scratch}/state")
+    for call in (1, 2):
+        _dated(source, f"{scratch}/product_reviews-{call}.parquet", [day, None])
+        stream = review_stream(spark, scratch, "product_reviews*.parquet", 1)
+        got = windows.windowed_daily_reviews(stream, *to).collect()
+        assert {tuple(r) for r in got} == {(None, call), (day, call)}
+
+
 def test_jobs_take_their_own_table_and_resume(spark, sf001, scratch):
     """A backup beside the table is not read; with a state folder a later call adds the new files only."""
     from reviewlens import jobs

@@ -217,7 +217,14 @@ def link_fingerprints(
         return pairs.toDF("a", "b")
     masks = _flips(list(range(BITS)), (max_bits + 1) // 2)
     around = crowded.select("fp", _around(F.col("fp"), masks).alias("value"))
-    lowest = around.groupBy("value").agg(F.min("fp").alias("other"), F.max("fp").alias("most")).where("other < most")
+    # Of an odd distance, one side looks the larger half far.  The smallest is taken from those within
+    # the smaller half, so that it is within max_bits of every fingerprint that it has to link.
+    close = F.bit_count(F.col("fp").bitwiseXOR(F.col("value"))) <= max_bits // 2
+    lowest = (
+        around.groupBy("value")
+        .agg(F.min(F.when(close, F.col("fp"))).alias("other"), F.min("fp").alias("least"), F.max("fp").alias("most"))
+        .where("other is not null and least < most")
+    )
     star = (
         around.hint("merge")  # for the same reason
         .join(lowest, "value")

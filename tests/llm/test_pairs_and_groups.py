@@ -79,6 +79,15 @@ def test_links_are_those_of_all_pairs(spark, dense_bucket, max_bits, parts):
     assert smallest_reachable(signed, links) == smallest_reachable(signed, near)
 
 
+def test_odd_distances_link_in_crowded_places(spark):
+    """``u`` and ``v`` are 3 bits apart; each has a smaller neighbour that is 4 bits from the other."""
+    u = 0b11 << 40
+    v = u ^ 0b111
+    prints = [u, v, u ^ 1 << 40, v ^ 1 << 41]
+    links = link_fingerprints(spark.createDataFrame([(p,) for p in prints], "fp long"), 3, 2, dense_bucket=1).collect()
+    assert set(smallest_reachable(prints, links).values()) == {min(prints)}
+
+
 def test_documents_are_grouped_by_fingerprint(spark):
     long = prose(1, 400)
     changed = long.replace(long.split()[200], "changed", 1)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from reviewlens.llm.html_text import html_to_text
 
 CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.I)
+# Characters that compressed data holds and text does not.
+CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 DERIVED = (
     "record_type string, record_id string, refers_to string, target_uri string, date string, "
     "source_digest string, block_digest string, warc binary"
@@ -47,6 +49,35 @@ def split_head(data: bytes) -> tuple[bytes, bytes, bytes]:
     return first, lines, body
 
 
+def inflate_member(data: bytes, kind: int, step: int) -> tuple[bytes, bytes, bool]:
+    """The content of one compressed member up to an error, what follows it, and whether it is whole."""
+    member, out = zlib.decompressobj(kind), []
+    for at in range(0, len(data), step):
+        try:
+            out.append(member.decompress(data[at : at + step]))
+        except zlib.error:
+            # What came before the error within a step is lost, so broken data is read again byte by byte.
+            return inflate_member(data, kind, 1) if step > 1 else (b"".join(out), b"", False)
+        if member.eof:
+            return b"".join(out), member.unused_data + data[at + step :], True
+    return b"".join(out), b"", False
+
+
+def inflate(body: bytes, encoding: str) -> bytes:
+    """The content of all members of a compressed body; one that was stored decoded comes back as it is."""
+    out, rest = [], body
+    while rest:
+        content, rest, _ = inflate_member(rest, zlib.MAX_WBITS | 32, len(rest))
+        out.append(content)
+    if any(out) or body.startswith(b"\x1f\x8b"):
+        return b"".join(out)
+    if encoding == "deflate":  # some servers leave out the header of such data
+        content, rest, whole = inflate_member(body, -zlib.MAX_WBITS, max(len(body), 1))
+        if (whole and not rest) or CONTROL.search(body):
+            return content
+    return body
+
+
 def decode_body(body: bytes, http: list[tuple[str, str]]) -> bytes:
     """The payload without chunk marks and compression; broken data is kept as far as it goes."""
     if field(http, "transfer-encoding").lower() == "chunked":
@@ -56,11 +87,9 @@ def decode_body(body: bytes, http: list[tuple[str, str]]) -> bytes:
             chunks.append(rest[match.end() : match.end() + size])
             rest = rest[match.end() + size :] if size else b""
         body = b"".join(chunks) if chunks else body
-    if field(http, "content-encoding").lower() in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body)
-        except zlib.error:
-            return b""
+    encoding = field(http, "content-encoding").lower()
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        body = inflate(body, encoding)
     return body
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_duplicates import near_duplicate_groups
 from reviewlens.llm.quality import judge_quality
 from reviewlens.llm.sharding import write_shuffled_shards
+from reviewlens.llm.token_alignment import align_tokenizers
 from reviewlens.llm.toxicity import score_toxicity
 from reviewlens.llm.url_filter import judge_urls, rule_table
 from reviewlens.session import run_dir
@@ -102,3 +105,13 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How predictable every document is from the n-grams of all the others."""
     return score_documents(table(spark, sf_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer line up in every document.
+
+    ``tokenizers`` is the folder of both files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = (f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return align_tokenizers(table(spark, sf_dir, "documents"), *files)

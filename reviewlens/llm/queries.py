@@ -14,6 +14,7 @@ from reviewlens.llm.mixing import mix_sources
 from reviewlens.llm.near_duplicates import near_duplicate_groups
 from reviewlens.llm.quality import judge_quality
 from reviewlens.llm.sharding import write_shuffled_shards
+from reviewlens.llm.similar_sets import similar_groups
 from reviewlens.llm.token_alignment import align_tokenizers
 from reviewlens.llm.toxicity import score_toxicity
 from reviewlens.llm.url_filter import judge_urls, rule_table
@@ -115,3 +116,8 @@ def token_alignment(spark: SparkSession, sf_dir: str, tokenizers: str | None = N
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     files = (f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     return align_tokenizers(table(spark, sf_dir, "documents"), *files)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document among those that share at least 90 % of their word triples."""
+    return similar_groups(table(spark, sf_dir, "documents"))

@@ -89,9 +89,13 @@ def clean_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.clean_review_table(_reviews(spark, data_dir), f"{run_dir(spark, 'clean_review_table')}/reviews")
 
 
-def refresh_review_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the review table brought up to date with the landing area; return the stored table."""
-    target = f"{run_dir(spark, 'refresh_review_table')}/reviews"
+def refresh_review_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the review table brought up to date with the landing area; return the stored table.
+
+    ``target`` names the table to replace, which stays as it was when the job fails; without it, each run
+    stores a new one.
+    """
+    target = target or f"{run_dir(spark, 'refresh_review_table')}/reviews"
     return runs.refresh_review_table(_reviews(spark, data_dir), _landing(spark, data_dir), target)
 
 

@@ -8,6 +8,8 @@ row count decodes it one row group at a time.
 
 from __future__ import annotations
 
+import io
+
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
@@ -55,18 +57,55 @@ def signature_batches(batches):
         )
 
 
+class ReadFailed(Exception):
+    """Storage did not deliver the bytes of a file, which says nothing about the file."""
+
+
+class _Source(io.RawIOBase):
+    """A file for the Parquet reader whose failed reads cannot be taken for damaged content."""
+
+    def __init__(self, file):
+        self._file = file
+
+    def _ask(self, call, *args):
+        try:
+            return call(*args)
+        except OSError as err:
+            raise ReadFailed(str(err)) from err
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        return self._ask(self._file.read, None if size is None or size < 0 else size)
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        return self._ask(self._file.seek, offset, whence)
+
+    def tell(self) -> int:
+        return self._file.tell()
+
+
+def _decoded_rows(file, columns: list[str]) -> int:
+    """Rows of an open file whose every page decodes, 0 when any page is damaged; a failed read raises."""
+    try:
+        parquet = pq.ParquetFile(_Source(file))
+        known = [c for c in columns if c in parquet.schema_arrow.names]
+        return sum(parquet.read_row_group(i, known).num_rows for i in range(parquet.num_row_groups))
+    except (pa.ArrowException, OSError):
+        return 0
+
+
 def _readable_rows(uri: str, columns: list[str]) -> int:
-    """Rows of a file whose every page decodes; 0 when it is missing or any page is damaged."""
+    """Rows that decode from the file at an address; 0 when it is missing or damaged."""
     if not _signature(uri)[1]:
         return 0
     fs, path = _locate(uri)
     with fs.open_input_file(path) as f:
-        try:
-            file = pq.ParquetFile(f)
-            known = [c for c in columns if c in file.schema_arrow.names]
-            return sum(file.read_row_group(i, known).num_rows for i in range(file.num_row_groups))
-        except (pa.ArrowException, OSError):
-            return 0
+        return _decoded_rows(f, columns)
 
 
 def readable_batches(columns: list[str]):

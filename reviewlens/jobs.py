@@ -18,11 +18,13 @@ from reviewlens.operators import (
     baskets,
     classifier,
     customers,
+    levels,
     overview,
     products,
     quality,
     ratings,
     sampling,
+    search,
     sketches,
     text,
     trips,
@@ -33,6 +35,7 @@ from reviewlens.session import is_folder, run_dir
 from reviewlens.sinks import replace_parquet
 from reviewlens.sources import landing, manifest
 from reviewlens.sources.parquet import read_reviews, read_trips, scan_parquet
+from reviewlens.streaming import bursts
 from reviewlens.streaming import landing as landing_stream
 from reviewlens.streaming import reports as stream_reports
 from reviewlens.streaming import windows
@@ -668,3 +671,51 @@ def headline_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         return replace_parquet(result.predictions, target)
     finally:
         result.release()
+
+
+# Search, history and levels.
+
+
+def search_reviews(spark: SparkSession, data_dir: str, query: str = "small screen broke") -> DataFrame:
+    """Index all reviews and return those that hold a word of ``query``, best match first."""
+    path = f"{run_dir(spark, 'search_reviews')}/index"
+    search.write_review_index(_reviews(spark, data_dir), path)
+    return search.search_index(spark, path, query)
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips on the road per pickup zone and minute, with each zone's peak."""
+    return trips.trips_under_way(_trips(spark, data_dir))
+
+
+def review_burst_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Alerts for products with sudden bursts of reviews, brought up to date over the review files as a stream."""
+    out, ckpt = _stream_dirs(spark, "review_burst_alerts", state_dir)
+    stream = review_stream(spark, *_stream_source(spark, data_dir, REVIEWS), max_files_per_trigger=STREAM_FILES_PER_BATCH)
+    return bursts.review_burst_alerts(stream, out, ckpt)
+
+
+def rating_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review beside the rating its product had on the day before."""
+    return ratings.rating_before_review(_reviews(spark, data_dir))
+
+
+def ratings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean ratings by marketplace, category and month with every subtotal."""
+    return ratings.ratings_cube(_reviews(spark, data_dir))
+
+
+def category_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category's daily number of reviews changes for good."""
+    return levels.category_break_points(_reviews(spark, data_dir))
+
+
+def settle_trip_month(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the month's settlement and, beside it, the trips set aside; return the stored settlement.
+
+    ``target`` names the settlement to replace; without it, each run stores a new one.
+    """
+    target = target or f"{run_dir(spark, 'settle_trip_month')}/settlement"
+    settled, set_aside = trips.settle_trip_month(_trips(spark, data_dir))
+    replace_parquet(set_aside, f"{target}-set-aside")
+    return replace_parquet(settled, target)

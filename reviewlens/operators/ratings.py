@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import count_rows, rounded_ratio, rounded_rating
 from reviewlens.operators.duckdb_sql import AVG_RATING, half_up
 from reviewlens.operators.filters import filter_not_null
+from reviewlens.operators.quality import dedupe_reviews
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
@@ -277,3 +278,82 @@ SELECT decode(vine) AS vine, count(*) AS n_reviews, {AVG_RATING} AS avg_rating,
        {half_up("sum(helpful_votes)", "sum(total_votes)", 10000)} AS helpful_ratio
 FROM product_reviews GROUP BY vine
 """
+
+
+def ratings_cube(reviews: DataFrame) -> DataFrame:
+    """Reviews and mean rating by marketplace, category and month, with every subtotal.
+
+    ``all_marketplaces``, ``all_categories`` and ``all_months`` tell a subtotal
+    from a null category.  Rows are first summed up per finest group, so that
+    only these groups, and not the reviews, are repeated for the eight splits.
+    """
+    axes = {"all_marketplaces": "marketplace", "all_categories": "product_category", "all_months": "month"}
+    finest = (
+        reviews.withColumn("month", F.trunc("review_date", "month"))
+        .groupBy(*axes.values())
+        .agg(count_rows("n"), F.sum("star_rating").alias("stars"), F.count("star_rating").alias("rated"))
+    )
+    return finest.cube(*axes.values()).agg(
+        *((F.grouping(axis) == 1).alias(name) for name, axis in axes.items()),
+        F.sum("n").alias("n_reviews"),
+        rounded_ratio(F.sum("stars"), F.sum("rated"), 2).alias("avg_rating"),
+    ).select(*axes, *axes.values(), "n_reviews", "avg_rating")
+
+
+RATINGS_CUBE_DUCKDB = f"""
+WITH reviews AS (
+    SELECT marketplace: decode(marketplace), product_category: decode(product_category),
+        month: date_trunc('month', review_date)::DATE, star_rating
+    FROM product_reviews
+)
+SELECT grouping(marketplace) = 1 AS all_marketplaces, grouping(product_category) = 1 AS all_categories,
+    grouping(month) = 1 AS all_months, marketplace, product_category, month,
+    count(*) AS n_reviews, {AVG_RATING} AS avg_rating
+FROM reviews
+GROUP BY CUBE (marketplace, product_category, month)
+"""
+
+
+def rating_before_review(reviews: DataFrame) -> DataFrame:
+    """Each review beside the number and mean of its product's ratings before that day.
+
+    Ratings are summed up per product and day first.  Running totals then go
+    over days, so a product with very many reviews has few rows to order.
+    """
+    once = dedupe_reviews(reviews).select("review_id", "product_id", "review_date", "star_rating")
+    earlier = Window.partitionBy("product_id").orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        once.where("product_id is not null")
+        .groupBy("product_id", "review_date")
+        .agg(F.sum("star_rating").alias("stars"), F.count("star_rating").alias("rated"))
+        .select(
+            "product_id",
+            "review_date",
+            F.sum("stars").over(earlier).alias("stars"),
+            F.sum("rated").over(earlier).alias("rated"),
+        )
+    )
+    return once.join(days, ["product_id", "review_date"], "left").select(
+        "review_id",
+        "product_id",
+        "review_date",
+        "star_rating",
+        F.coalesce("rated", F.lit(0)).alias("n_rated_before"),
+        rounded_ratio(F.col("stars"), F.col("rated"), 2).alias("avg_rating_before"),
+    )
+
+
+RATING_BEFORE_REVIEW_DUCKDB = f"""
+WITH once AS (
+    SELECT DISTINCT decode(review_id) AS review_id, decode(product_id) AS product_id, review_date, star_rating
+    FROM product_reviews
+),
+days AS (
+    SELECT product_id, review_date, sum(star_rating) AS stars, count(star_rating) AS rated FROM once GROUP BY ALL
+)
+SELECT review_id, once.product_id, once.review_date, any_value(star_rating) AS star_rating,
+    coalesce(sum(rated), 0)::BIGINT AS n_rated_before,
+    {half_up("sum(stars)::BIGINT", "sum(rated)::BIGINT", 100)} AS avg_rating_before
+FROM once LEFT JOIN days ON once.product_id = days.product_id AND days.review_date < once.review_date
+GROUP BY ALL
+"""

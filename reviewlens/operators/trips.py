@@ -290,3 +290,117 @@ SELECT vendor_id, pu_location_id, do_location_id, total_amount, min(pickup_datet
        round((count(*) - 1) * total_amount, 2) AS overcharged
 FROM rides GROUP BY vendor_id, pu_location_id, do_location_id, total_amount, ride HAVING count(*) > 1
 """
+
+
+def _minute_from(column: str):
+    """The first start of a minute at or after a local time."""
+    return F.expr(
+        f"{column} - make_dt_interval(0, 0, 0, extract(SECOND FROM {column}))"
+        f" + make_dt_interval(0, 0, if(extract(SECOND FROM {column}) > 0, 1, 0), 0)"
+    )
+
+
+def trips_under_way(trips: DataFrame) -> DataFrame:
+    """Trips on the road per pickup zone at every minute at which their number changes.
+
+    A trip is under way from its pickup up to, but excluding, its drop-off.
+    Between two rows of a zone the number stays the same; ``is_peak`` marks its
+    highest.  Trips become one step up and one step down, which are added up
+    per minute before they are put in order, so a busy zone has no more rows to
+    order than it has minutes.
+    """
+    begin, end = _minute_from("pickup_datetime"), _minute_from("dropoff_datetime")
+    steps = (
+        trips.select("pu_location_id", begin.alias("begin"), end.alias("end"))
+        .where("begin < end")
+        .select("pu_location_id", F.expr("stack(2, begin, 1L, end, -1L) AS (minute, step)"))
+        .groupBy("pu_location_id", "minute")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
+    )
+    zone = Window.partitionBy("pu_location_id")
+    running = steps.withColumn("n_trips", F.sum("step").over(zone.orderBy("minute")))
+    return running.select(
+        "pu_location_id", "minute", "n_trips", (F.col("n_trips") == F.max("n_trips").over(zone)).alias("is_peak")
+    )
+
+
+TRIPS_UNDER_WAY_DUCKDB = """
+WITH spans AS (
+    SELECT
+        pu_location_id,
+        date_trunc('minute', pickup_datetime + INTERVAL '59.999999' SECOND) AS first_minute,
+        date_trunc('minute', dropoff_datetime + INTERVAL '59.999999' SECOND) AS end_minute
+    FROM taxi_trips
+),
+steps AS (
+    SELECT pu_location_id, first_minute AS minute, 1 AS step FROM spans WHERE first_minute < end_minute
+    UNION ALL
+    SELECT pu_location_id, end_minute, -1 FROM spans WHERE first_minute < end_minute
+),
+changes AS (
+    SELECT pu_location_id, minute, sum(step) AS step FROM steps GROUP BY ALL HAVING sum(step) <> 0
+),
+running AS (
+    SELECT pu_location_id, minute,
+        (sum(step) OVER (PARTITION BY pu_location_id ORDER BY minute))::BIGINT AS n_trips
+    FROM changes
+)
+SELECT *, n_trips = max(n_trips) OVER (PARTITION BY pu_location_id) AS is_peak FROM running
+"""
+
+
+def settle_trip_month(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The month's totals per vendor, pickup day and payment type, and the trips set aside.
+
+    Repeated rows are one trip.  Trips outside the month, or ending before they
+    begin, are set aside with their ``reason``.  Amounts are rounded to
+    cents, half away from zero, so all sums are exact.
+    """
+    once = trips.distinct()
+    reason = (
+        F.when(F.col("pickup_datetime") < _ntz(PERIOD_START), "before_period")
+        .when(F.col("pickup_datetime") >= _ntz(PERIOD_END), "after_period")
+        .when(F.col("dropoff_datetime") < F.col("pickup_datetime"), "dropoff_before_pickup")
+    )
+    judged = stored(once.withColumn("reason", reason), "judged-trips")
+
+    def total(column: str, name: str, only=None):
+        cents = F.round(F.col(column).cast("decimal(18,6)"), 2)
+        cents = cents if only is None else F.when(only, cents).otherwise(0)
+        return F.sum(cents).cast("decimal(18,2)").alias(name)
+
+    refund = F.col("total_amount") < 0
+    settled = (
+        judged.where("reason is null")
+        .groupBy("vendor_id", F.to_date("pickup_datetime").alias("pickup_date"), "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("n_trips"),
+            F.count_if(refund).alias("n_refunds"),
+            total("fare_amount", "fares"),
+            total("tip_amount", "tips"),
+            total("tolls_amount", "tolls"),
+            total("total_amount", "charged"),
+            total("total_amount", "refunded", refund),
+        )
+    )
+    return settled, judged.where("reason is not null")
+
+
+SETTLE_TRIP_MONTH_DUCKDB = """
+WITH once AS (SELECT DISTINCT * FROM taxi_trips),
+cents AS (
+    SELECT *,
+        round(fare_amount::DECIMAL(18,6), 2) AS fare, round(tip_amount::DECIMAL(18,6), 2) AS tip,
+        round(tolls_amount::DECIMAL(18,6), 2) AS toll, round(total_amount::DECIMAL(18,6), 2) AS total
+    FROM once
+    WHERE pickup_datetime >= '2023-01-01' AND pickup_datetime < '2023-02-01' AND dropoff_datetime >= pickup_datetime
+)
+SELECT vendor_id, pickup_datetime::DATE AS pickup_date, payment_type,
+    count(*) AS n_trips, count(*) FILTER (total_amount < 0) AS n_refunds,
+    sum(fare)::DECIMAL(18,2) AS fares, sum(tip)::DECIMAL(18,2) AS tips, sum(toll)::DECIMAL(18,2) AS tolls,
+    sum(total)::DECIMAL(18,2) AS charged,
+    coalesce(sum(total) FILTER (total_amount < 0), 0)::DECIMAL(18,2) AS refunded
+FROM cents
+GROUP BY ALL
+"""

@@ -7,9 +7,15 @@ import pytest
 from reviewlens import jobs
 from reviewlens.operators import baskets, customers, overview, products, quality, ratings, trips, votes
 from reviewlens.sources import landing, manifest
+from reviewlens.streaming import bursts
 from tests.helpers import bag
 
 CASES = [
+    (jobs.trips_under_way, trips.TRIPS_UNDER_WAY_DUCKDB),
+    (jobs.settle_trip_month, trips.SETTLE_TRIP_MONTH_DUCKDB),
+    (jobs.ratings_cube, ratings.RATINGS_CUBE_DUCKDB),
+    (jobs.rating_before_review, ratings.RATING_BEFORE_REVIEW_DUCKDB),
+    (jobs.review_burst_alerts, bursts.REVIEW_BURST_ALERTS_DUCKDB),
     (jobs.rating_distribution, ratings.RATING_DISTRIBUTION_DUCKDB),
     (jobs.global_avg_rating, ratings.GLOBAL_AVG_RATING_DUCKDB),
     (jobs.category_ratings, ratings.CATEGORY_RATINGS_DUCKDB),

@@ -61,3 +61,28 @@ def test_rides_billed_more_than_once(edge):
             (1, 50, 50, 3.0, at("01-03", "09:00:00"), at("01-03", "09:00:00"), 2, 3.0),
         ]
     )
+
+
+def test_trips_under_way_change_by_the_minute(spark):
+    # Made-up trips of zone 7: two overlap, one spans no start of a minute, one ends before it begins.
+    spans = [("08:00:00", "08:02:00"), ("08:00:30", "08:03:10"), ("08:05:10", "08:05:50"), ("08:09:00", "08:08:00")]
+    rows = [(7, at("01-02", a), at("01-02", b)) for a, b in spans]
+    table = spark.createDataFrame(rows, "pu_location_id long, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    want = [("08:00:00", 1, False), ("08:01:00", 2, True), ("08:02:00", 1, False), ("08:04:00", 0, False)]
+    assert bag(trips.trips_under_way(table).collect()) == [(7, at("01-02", m), n, peak) for m, n, peak in want]
+
+
+def test_every_trip_is_settled_or_set_aside(spark, edge):
+    known = edge.selectExpr("*", "1L AS payment_type", "0.125D AS tip_amount", "CAST(NULL AS DOUBLE) AS tolls_amount")
+    settled, set_aside = trips.settle_trip_month(known)
+    rows = settled.select("vendor_id", "pickup_date", "n_trips", "n_refunds", "tips", "charged", "refunded").collect()
+    cents = [(*r[:4], *(float(v) for v in r[4:])) for r in rows]
+    # Equal rows are one trip, and each tip of 12.5 cents counts as 13.
+    assert bag(cents) == bag(
+        [
+            (1, dt.date(2023, 1, 2), 4, 0, 0.52, 48.0, 0.0),
+            (1, dt.date(2023, 1, 3), 1, 0, 0.13, 3.0, 0.0),
+            (2, dt.date(2023, 1, 2), 1, 0, 0.13, 12.0, 0.0),
+        ]
+    )
+    assert bag(set_aside.select("reason").collect()) == [("after_period",), ("before_period",), ("dropoff_before_pickup",)]

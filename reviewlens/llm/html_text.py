@@ -50,11 +50,24 @@ TAG = re.compile(
     re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*+)))?+""")
-LAYOUT_ATTRIBUTES = re.compile("hidden|style|colspan|start", re.I)
+LAYOUT_ATTRIBUTES = re.compile("hidden|style|colspan|rowspan|start", re.I)
 # Their content is not markup; it ends at their own end tag.
 RAW = {tag: re.compile(f"</{tag}(?=[\\s/>])|\\Z", re.I) for tag in "script style textarea title iframe noscript".split()}
 STYLE = re.compile(r"(display|visibility)\s*:\s*([a-z-]+)")
 WIDEST_CELL = 80
+# Open elements beyond which unclosed inline ones stand side by side instead of inside each other.
+DEEPEST = 512
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{0,8})[0-9]*(?<=[0-9]{9})")
+
+
+def number(digits: str, most: int) -> int:
+    """A number written in decimal digits, ``most`` at most."""
+    return most if len(digits) > 18 else min(int(digits), most)
+
+
+def plain(text: str) -> str:
+    """``text`` with its character references replaced, also those of very many digits."""
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 class Flow:
@@ -86,7 +99,7 @@ class Flow:
 
 
 class Element:
-    __slots__ = ("tag", "flow", "gone", "shown", "pre", "number", "rows", "span")
+    __slots__ = ("tag", "flow", "gone", "shown", "pre", "number", "rows", "span", "depth", "reserved")
 
     def __init__(self, tag: str, parent: Element | None, attributes: dict[str, str]):
         self.tag = tag
@@ -94,17 +107,37 @@ class Element:
         self.shown = parent is None or parent.shown
         self.pre = tag in ("pre", "textarea") or (parent is not None and parent.pre)
         self.flow = Flow() if parent is None or tag in OWN_LAYOUT else parent.flow
-        self.rows: list[list[str]] = []
-        self.number = self.span = 1
+        # A table has rows of texts, a row has its cells with the number of rows they reach over.
+        self.rows: list = []
+        self.reserved: dict[int, int] = {}  # rows for which cells above still fill a table's column
+        self.number = self.span = self.depth = 1
         if attributes:
             style = dict(STYLE.findall(attributes.get("style", "").lower()))
             self.gone |= "hidden" in attributes or style.get("display") == "none"
             if "visibility" in style:
                 self.shown = style["visibility"] == "visible"
             if attributes.get("start", "").isdecimal():
-                self.number = int(attributes["start"])
+                self.number = number(attributes["start"], 2**31 - 1)
             if attributes.get("colspan", "").isdecimal():
-                self.span = min(max(int(attributes["colspan"]), 1), 1000)
+                self.span = max(number(attributes["colspan"], 1000), 1)
+            if attributes.get("rowspan", "").isdecimal():
+                self.depth = number(attributes["rowspan"], 65534) or 65534  # 0 reaches to the end of the group
+
+
+def place_cells(cells: list[tuple[list[str], int]], reserved: dict[int, int]) -> list[str]:
+    """The texts of a table row by column, leaving out the columns that cells of earlier rows fill."""
+    row: list[str] = []
+    filled = {}
+    for texts, depth in cells:
+        while reserved.get(len(row)):
+            row.append("")
+        if depth > 1:
+            filled |= dict.fromkeys(range(len(row), len(row) + len(texts)), depth)
+        row += texts
+    left = {column: rows - 1 for column, rows in (reserved | filled).items() if rows > 1}
+    reserved.clear()
+    reserved.update(left)
+    return row
 
 
 def align(rows: list[list[str]]) -> str:
@@ -167,7 +200,7 @@ class Renderer:
             self._start("tr", {})
         found = {}
         if attributes and LAYOUT_ATTRIBUTES.search(attributes):
-            found = {name.lower(): unescape(a or b or c) for name, a, b, c in ATTRIBUTE.findall(attributes)}
+            found = {name.lower(): plain(a or b or c) for name, a, b, c in ATTRIBUTE.findall(attributes)}
         self._start(tag, found)
         if tag in VOID:
             self._close()
@@ -189,13 +222,15 @@ class Renderer:
         here = self.open[-1]
         if not data or here.gone or not here.shown:
             return
-        data = unescape(data) if "&" in data else data
+        data = plain(data)
         if here.pre:
             here.flow.add(data)
         else:
             here.flow.add_inline(data)
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        if len(self.open) > DEEPEST and self.open[-1].flow is self.open[-2].flow:
+            self._close()
         parent = self.open[-1]
         if not parent.gone:
             parent.flow.apart(GAPS.get(tag, 0))
@@ -233,13 +268,14 @@ class Renderer:
         if element.flow is not flow:
             text = element.flow.text().strip("\n")
             if tag in CELLS:
-                parent.rows.append([text, *[""] * (element.span - 1)])
+                parent.rows.append(([text, *[""] * (element.span - 1)], element.depth))
             elif tag == "tr":
-                row = [cell for cells in element.rows for cell in cells]
+                table = next(e for e in reversed(self.open) if e.tag == "table")
+                row = place_cells(element.rows, table.reserved)
                 if text:  # stray text between cells
                     row.append(text)
                 if any(row):
-                    next(e for e in reversed(self.open) if e.tag == "table").rows.append(row)
+                    table.rows.append(row)
             elif tag == "table":
                 text = "\n".join(filter(None, (text, align(element.rows))))
             elif tag == "li":
@@ -252,6 +288,8 @@ class Renderer:
                 text = indent(text, "    ")
             if text and tag not in CELLS and tag != "tr":
                 flow.add(text)
+        if tag in GROUPS:
+            next(e for e in reversed(self.open) if e.tag == "table").reserved.clear()
         flow.apart(GAPS.get(tag, 0))
 
 
@@ -264,7 +302,9 @@ def visible_text(html):
     """The visible text of an HTML column, with block spacing, list marks and aligned table cells.
 
     Null and empty pages, and pages without visible text, give an empty text.
-    Text that is not HTML comes back with its white space collapsed.
+    Text that is not HTML comes back with its white space collapsed.  A very long
+    page is rendered whole, in memory that grows with that page; an empty table
+    gives no rows.
     """
 
     @F.arrow_udf("string")

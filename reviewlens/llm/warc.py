@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.html_text import html_to_text
+from reviewlens.llm.html_text import html_to_text, number
 
 CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.I)
+# Python knows these names too, but no page is written so.
+NOT_FOR_PAGES = ("idna", "punycode", "raw_unicode_escape", "undefined", "unicode_escape")
 # Characters that compressed data holds and text does not.
 CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 DERIVED = (
@@ -93,12 +95,19 @@ def decode_body(body: bytes, http: list[tuple[str, str]]) -> bytes:
     return body
 
 
+def is_readable(body: bytes, http: list[tuple[str, str]]) -> bool:
+    """Whether the payload can be decoded; one stored decoded under the name of another compression can."""
+    encoding = field(http, "content-encoding").lower()
+    return encoding in ("", "identity", "gzip", "x-gzip", "deflate") or not CONTROL.search(body)
+
+
 def plain_text(body: bytes, kind: str) -> str:
-    """The text of an HTML or plain-text payload."""
+    """The text of an HTML or plain-text payload; one in an unknown or unusable character set is read as UTF-8."""
     named = CHARSET.search(kind.encode()) or CHARSET.search(body[:1024])
+    charset = named[1].decode("utf-8", "replace").lower().replace("-", "_") if named else "utf_8"
     try:
-        text = body.decode(named[1].decode() if named else "utf-8", "replace")
-    except LookupError:
+        text = body.decode("utf_8" if charset in NOT_FOR_PAGES else charset, "replace")
+    except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
     return text if kind.lower().startswith("text/plain") else html_to_text(text)
 
@@ -138,7 +147,7 @@ def derive(record: bytes) -> list[dict]:
         return []
     length = field(fields, "content-length")
     if length.isdecimal():
-        block = block[: int(length)]
+        block = block[: number(length, len(block))]
     status, http_lines, body = split_head(block)
     http = parse_fields(http_lines)
     kind = field(http, "content-type")
@@ -148,7 +157,7 @@ def derive(record: bytes) -> list[dict]:
     described = [("http-status", status.decode("utf-8", "replace"))]
     described += [(f"http-header-{name.lower()}", value) for name, value in http]
     described += [(f"source-{k.lower()}", v) for k, v in fields if k.lower().endswith("-digest")]
-    if re.match(r"(text/(html|plain)|application/xhtml\+xml)\b|$", kind, re.I):
+    if re.match(r"(text/(html|plain)|application/xhtml\+xml)\b|$", kind, re.I) and is_readable(body, http):
         text = plain_text(decode_body(body, http), kind).encode("utf-8", "replace")
         out.append(build_record("conversion", *about, "text/plain; charset=utf-8", text))
         described.append(("conversion-record", out[0]["record_id"]))
@@ -160,7 +169,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     """Metadata and conversion records for every response in ``records(warc)``.
 
     ``warc`` holds one whole record per row; other columns are ignored.  A
-    response that is neither HTML nor text gets a metadata record only.  Nulls,
+    response that is neither HTML nor text, or compressed in a way that cannot
+    be read, gets a metadata record only.  Very long ones are read whole.  Nulls,
     empty values, other record types and responses without an identifier give
     nothing.  Repeated responses give repeated derivatives.
     """

@@ -1,9 +1,13 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text is the set of its terms: words, and the first letters of words, so that
-endings not seen in training still count.  Every chosen term has a weight and
-a short vector; the product of two vectors is the extra weight of their terms
-appearing together, which a plain linear model cannot express.
+endings not seen in training still count.  Every term of the labelled texts has
+a weight and a short vector; the product of two vectors is the extra weight of
+their terms appearing together, which a plain linear model cannot express.
+
+No term is left out beforehand.  Instead, a weight stays zero until the texts
+that hold its term have pulled it clearly in one direction, and vectors grow
+only where two terms keep going together with a label.
 """
 
 from __future__ import annotations
@@ -15,16 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.constants import long_array
 from reviewlens.llm.words import LOWER, hashes, utf8
-from reviewlens.session import stored
 
 # Lower-cases A-Z and turns every other ASCII character but digits into a space.
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
 BUCKETS = 1 << 22
 PREFIX_BYTES = (4, 5)
-# Standard deviations by which a term must occur more or less often in toxic texts than in all.
-MIN_SURPRISE = 3.0
+# A weight is zero until its slopes add up to SPARSITY.  Its steps then have a length of RATE / (CALM + the
+# root of its squared slopes).
+RATE, CALM, SPARSITY = 5.0, 100.0, 25.0
+FACTOR_RATE, FACTOR_START = 0.001, 0.01
+# Vectors no longer than this have not left their random start.
+IDLE_FACTOR = 0.05
 
 
 def term_buckets(text: bytes) -> np.ndarray:
@@ -63,40 +69,60 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    rows: np.ndarray, labels: np.ndarray, buckets: np.ndarray, n_factors: int = 8,
-    steps: int = 200, rate: float = 0.05, penalty: float = 1e-4, seed: int = 7,
-) -> FactorizationMachine:
-    """Fit by gradient steps (Adam) on the log loss; ``rows[i, j]`` is 1 if text i has ``buckets[j]``."""
+    texts: list[np.ndarray], labels: np.ndarray, n_factors: int = 4, epochs: int = 12, batch: int = 256, seed: int = 7
+) -> FactorizationMachine:
+    """Fit to texts given as term buckets, by gradient steps on the log loss of small batches.
+
+    Weights follow the regularised leader (FTRL-proximal), which keeps most of
+    them at zero.  Slopes of vectors are divided by the length of the text.
+    """
+    terms = np.unique(np.concatenate([np.zeros(0, np.int64), *texts]))
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    start = np.random.default_rng(seed).normal(0, 0.01, (len(buckets), n_factors))
-    # Column 0 holds the linear weights, the others the factors.
-    model = np.concatenate([np.zeros((len(buckets), 1)), start], axis=1).astype(np.float32)
     base = float(np.log(share / (1 - share)))
-    mean, spread = np.zeros_like(model), np.zeros_like(model)
-    rows = rows.astype(np.float32)
-    for step in range(1, steps + 1 if len(buckets) and len(labels) else 1):
-        sums = rows @ model
-        squares = rows @ model[:, 1:] ** 2
-        out = base + sums[:, 0] + ((sums[:, 1:] ** 2 - squares) / 2).sum(1)
-        error = ((1 / (1 + np.exp(-np.clip(out, -30, 30))) - labels) / len(labels)).astype(np.float32)
-        slope = np.empty_like(model)
-        slope[:, 0] = error @ rows
-        slope[:, 1:] = rows.T @ (error[:, None] * sums[:, 1:]) - model[:, 1:] * slope[:, :1]
-        slope += penalty * model
-        mean = 0.9 * mean + 0.1 * slope
-        spread = 0.999 * spread + 0.001 * slope**2
-        model -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-    return FactorizationMachine(buckets, model[:, 0].astype(float), model[:, 1:].astype(float), base)
-
-
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 512
-) -> FactorizationMachine:
+    rng = np.random.default_rng(seed)
+    factors = rng.normal(0, FACTOR_START, (len(terms), n_factors)).astype(np.float32)
+    pull, squares = np.zeros((2, len(terms)))
+
+    def weights(at) -> np.ndarray:
+        free = np.sign(pull[at]) * np.maximum(np.abs(pull[at]) - SPARSITY, 0)
+        return -free * RATE / (CALM + np.sqrt(squares[at]))
+
+    order = rng.permutation(len(texts))
+    batches = []
+    for some in (order[i : i + batch] for i in range(0, len(order), batch)):
+        found, place = np.unique(np.concatenate([texts[i] for i in some]), return_inverse=True)
+        length = np.array([len(texts[i]) for i in some])
+        batches.append((labels[some], np.searchsorted(terms, found), place, np.repeat(np.arange(len(some)), length), length))
+    for label, at, place, row, length in batches * epochs:
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(row, values[place], len(label))
+
+        def per_term(values: np.ndarray) -> np.ndarray:
+            return np.bincount(place, values, len(at))
+
+        weight, factor = weights(at), factors[at]
+        sums = np.stack([per_text(f) for f in factor.T], axis=1)
+        out = base + per_text(weight) + ((sums**2).sum(1) - per_text((factor**2).sum(1))) / 2
+        error = 1 / (1 + np.exp(-np.clip(out, -30, 30))) - label
+        slope = per_term(error[row])
+        step = (np.sqrt(squares[at] + slope**2) - np.sqrt(squares[at])) / RATE
+        pull[at] += slope - step * weight
+        squares[at] += slope**2
+        scaled = error / np.maximum(length / 40, 1)
+        slopes = np.stack([per_term((scaled * s)[row]) for s in sums.T], axis=1) - per_term(scaled[row])[:, None] * factor
+        factors[at] -= np.clip(FACTOR_RATE * slopes, -0.1, 0.1)
+    weight = weights(slice(None))
+    moved = (weight != 0) | (np.linalg.norm(factors, axis=1) > IDLE_FACTOR)
+    return FactorizationMachine(terms[moved], weight[moved], factors[moved].astype(float), base)
+
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000) -> FactorizationMachine:
     """Fit to ``labels(doc_id, toxic)`` of ``docs(doc_id, text)``.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    ``doc_id``, and the ``max_terms`` terms that go most clearly with either
-    label.  Without usable labels every text scores one half.
+    ``doc_id``, with all of their terms.  Without usable labels every text
+    scores one half.
     """
     sample = (
         labels.where("doc_id is not null and toxic is not null")
@@ -106,43 +132,20 @@ def fit_toxicity_model(
         .limit(max_labelled)
     )
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<int>")
     def buckets(texts: pa.Array) -> pa.Array:
-        return pa.array([term_buckets(t) for t in utf8(texts)], pa.list_(pa.int64()))
+        return pa.array([term_buckets(t) for t in utf8(texts)], pa.list_(pa.int32()))
 
-    terms = stored(
+    known = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")  # max_labelled rows of two numbers
-        .select("doc_id", "label", buckets("text").alias("terms")),
-        "labelled-terms",
-    )
-    texts, positive = terms.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    share = positive / max(texts, 1)
-    surprise = F.abs(F.col("positive") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1.0)
-    chosen = (
-        terms.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("positive"))
-        .where((F.col("n") >= 3) & (surprise >= MIN_SURPRISE))
-        .orderBy(surprise.desc(), "term")
-        .limit(max_terms)
-        .toPandas()["term"]
-        .to_numpy(np.int64)
-    )
-    chosen.sort()
-    kept = (
-        terms.select(
-            "doc_id", "label",
-            F.array_intersect("terms", long_array(chosen.tolist())).alias("terms"),
-        )
-        .orderBy("doc_id", "label")
+        .select("doc_id", "label", buckets("text").alias("terms"))
+        .orderBy("doc_id", "label", F.size("terms"))
         .limit(max_labelled)
-        .toPandas()
-    )
-    rows = np.zeros((len(kept), len(chosen)), np.float32)
-    for i, found in enumerate(kept["terms"]):
-        rows[i, np.searchsorted(chosen, found)] = 1
-    return fit_machine(rows, kept["label"].to_numpy(float), chosen)
+        .toArrow()
+    )
+    texts = [np.asarray(terms.values, np.int64) for terms in known["terms"]]
+    return fit_machine(texts, known["label"].to_numpy().astype(float))
 
 
 def toxicity(text, model: FactorizationMachine):
@@ -159,6 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """Add ``score`` (0 to 1, higher is more likely toxic) to every row of ``docs``.
 
     Takes the settings of :func:`fit_toxicity_model`.  An existing column
-    called ``score`` is replaced; an empty table stays empty.
+    called ``score`` is replaced; an empty table stays empty.  Very long texts
+    are scored whole; null and empty ones get the base rate.
     """
     return docs.withColumn("score", toxicity(F.col("text"), fit_toxicity_model(docs, labels, **settings)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm import boosted_trees, language_model, queries
 from reviewlens.llm.language_model import score_documents
 from reviewlens.llm.quality import COUNTS, count_statistics, judge_quality, keep_good_documents
-from reviewlens.llm.toxicity import score_toxicity
+from reviewlens.llm.toxicity import FactorizationMachine, fit_machine, score_toxicity, term_buckets
 from tests.llm.helpers import documents, odd_documents, prose, with_clashing_columns
 
 
@@ -139,3 +139,29 @@ def test_language_model_on_odd_tables(spark):
     rows = score_documents(docs).select("doc_id", "n_words", F.isnan("log_score").alias("nan")).collect()
     assert len(rows) == 9 and not any(r["nan"] for r in rows)
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def test_words_that_are_toxic_only_together():
+    """Made-up words: ``kirps`` and ``dolm`` each stand in half of the texts, and both in the toxic ones."""
+    rng = random.Random(3)
+
+    def sample(n: int):
+        both = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(n)]
+        texts = [" ".join([*rng.choices(vocabulary, k=40), "kirps" * a, "dolm" * b]) for a, b in both]
+        return [term_buckets(t.encode()) for t in texts], np.array([a and b for a, b in both], float)
+
+    vocabulary = ["".join(rng.choices("abcdefg", k=6)) for _ in range(3000)]
+    model = fit_machine(*sample(2000))
+    texts, toxic = sample(400)
+    assert np.mean((model.score(texts) >= 0.5) == toxic) > 0.95
+
+
+def test_scores_are_sums_over_pairs_of_terms():
+    rng = np.random.default_rng(4)
+    model = FactorizationMachine(np.arange(0, 40, 2), rng.normal(size=20), rng.normal(size=(20, 3)), -0.5)
+    texts = [np.unique(rng.integers(0, 45, n)) for n in (0, 1, 6, 30)]
+    for text, score in zip(texts, model.score(texts)):
+        known = [t // 2 for t in text if t in model.buckets]
+        out = -0.5 + sum(model.weights[i] for i in known)
+        out += sum(model.factors[i] @ model.factors[j] for i in known for j in known if i < j)
+        assert score == pytest.approx(1 / (1 + math.exp(-out)))

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
@@ -172,28 +172,27 @@ def similar_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -
 
     # A set is filed by its size, and as the smaller one of a pair also among the next larger sizes.
     # Bands are a little wider than needed, so that rounding never parts a pair by two of them.
-    band = F.floor(F.log("n") / (-1.001 * np.log(percent / 100))).cast("int")
+    band = F.floor(F.log("n") / (-1.001 * np.log(percent / 100)))
     early = F.col("place") * (100 + percent) <= F.col("n") * (100 - percent)
-    entries = (
-        distinct.select("id", "n", F.posexplode("first").alias("place", "shingle"))
-        .select("id", "n", "shingle", early.alias("early"), band.alias("band"))
-        .select("id", "n", "shingle", "early", F.explode(F.when(F.col("early"), F.array("band", F.col("band") + 1)).otherwise(F.array("band"))).alias("band"))
+    entries = distinct.select("id", "n", F.posexplode("first").alias("place", "shingle")).select(
+        "id", "n", early.alias("early"), "shingle", F.explode(F.when(early, F.array(band, band + 1)).otherwise(F.array(band))).alias("band")
     )
-    blocks = (
-        entries.groupBy("shingle", "band")
-        .agg(F.min("id").alias("pivot"), F.max("id").alias("other"), F.min(F.when(F.col("early"), F.col("n"))).alias("smallest"))
-        .where("pivot < other and smallest is not null")
-    )
-    blocks = stored(blocks.drop("other"), "index-blocks")
-    # An entry at a late position needs a smaller partner.
+    # Even a family of very many similar sets is spread over as many lists as a set has first shingles.
+    block = Window.partitionBy(F.xxhash64("shingle", "band"))
     members = (
-        entries.join(blocks, ["shingle", "band"])
-        .where("early or n > smallest")
+        entries.select(
+            "id", "n", "early",
+            F.min("id").over(block).alias("pivot"), F.max("id").over(block).alias("last"),
+            F.min(F.when(F.col("early"), F.col("n"))).over(block).alias("smallest"),
+        )
+        # An entry at a late position needs a smaller partner.
+        .where("pivot < last and (early or n > smallest) and smallest is not null")
         .select("pivot", "id", "n")
         .distinct()
-    )
+    )
     members = stored(members, "set-groups")
     large = members.groupBy("pivot").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts")).where("parts > 1")
+    large = stored(large, "large-groups")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("long")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     placed = (
@@ -212,7 +211,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -
         return pa.table({"a": ids[moved], "b": ids[labels[moved]]})
 
     edges = (
-        placed.join(docs.select("id", "text"), "id")
+        # One plan at every size: these rows grow with the corpus, so they are never sent to all executors.
+        placed.hint("merge")
+        .join(docs.select("id", "text"), "id")
         .groupBy("pivot", "part", "other")
         .applyInArrow(compare, "a long, b long")
     )

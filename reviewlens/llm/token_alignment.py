@@ -44,6 +44,7 @@ WORD = re.compile(f"[{GAP}]+[^{GAP}]*(?:[{INNER_GAP}][{GAP}]*[^{GAP}]*)*")
 LONG_GAP = 10_000
 CACHED_WORDS, CACHED_LENGTH = 500_000, 100
 SLICE_BYTES = 1 << 20
+CHUNK_ROWS = 2048
 ID, ID_BITS = "i", 20
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 NOTHING = np.empty(0, np.int64)
@@ -53,6 +54,9 @@ ALIGNED = (
     "struct<n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string, "
     "links: array<struct<pair: long, times: long>>>"
 )
+RATED = (
+    "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+)
 
 
 class Encoder(NamedTuple):
@@ -273,6 +277,22 @@ def aligned(text, tokenizer_a: str, tokenizer_b: str):
     return column(text)
 
 
+def _add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Sum up how common the links of each text are; ``answers`` holds every pair of the chunk."""
+    answers = answers.sort_by("pair")
+    links = texts["links"].combine_chunks()
+    bounds = np.append(0, np.cumsum(links.value_lengths().to_numpy()))
+    pair, times = (links.flatten().field(name).to_numpy() for name in ("pair", "times"))
+    place = np.searchsorted(answers["pair"].to_numpy(), pair)
+    sums = {}
+    for name, weight in (("n_best", "best"), ("count_sum", "n_docs")):
+        weights = answers[weight].to_numpy().astype(np.int64)
+        running = np.append(0, np.cumsum(times * weights[place]))
+        sums[name] = running[bounds[1:]] - running[bounds[:-1]]
+    kept = {name: texts[name] for name in ("doc_id", *NUMBERS)}
+    return pa.table(kept | sums | {"groups_sha256": texts["groups_sha256"]})
+
+
 def align_tokenizers(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFrame:
     """Align the tokens of two tokenizers in every text and rate the links by how common they are.
 
@@ -289,30 +309,23 @@ def align_tokenizers(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> Dat
     A very long text is aligned whole, in memory that grows with that text.
     Repeated rows and rows without ``doc_id`` count like any other.
 
-    A document sends each of its distinct pairs once.  There are never more
-    pairs than two vocabularies can form, so their table soon stops growing
-    with the corpus.  It is stored before the join: Spark then sends it to all
-    executors where it is small and otherwise sorts both sides, splitting the
-    partitions of very common pairs.
+    Documents lie in chunks of ``CHUNK_ROWS`` neighbours.  A chunk sends each of
+    its distinct pairs once and gets its count back, so the pairs of common
+    words, which nearly every document holds, cost one row per chunk.
     """
+    row = F.monotonically_increasing_id()  # counts up within a partition
+    found = aligned(F.col("text"), tokenizer_a, tokenizer_b)
     texts = stored(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", aligned(F.col("text"), tokenizer_a, tokenizer_b).alias("found")
-        ).select("row", "doc_id", "found.*"),
+        docs.select(F.floor(row / CHUNK_ROWS).alias("chunk"), F.col("doc_id").cast("long"), found.alias("found")).select(
+            "chunk", "doc_id", "found.*"
+        ),
         "aligned-texts",
     )
-    links = texts.select("row", F.inline("links"))
-    counts = links.groupBy("pair").agg(F.count("*").alias("n_docs"))
-    highest = F.max("n_docs").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))
-    counts = stored(counts.withColumn("best", F.col("n_docs") == highest), "linked-pairs")
-    sums = (
-        links.join(counts, "pair")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-            F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"),
-        )
-    )
-    return texts.join(sums, "row", "left").select(
-        "doc_id", *NUMBERS, *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")), "groups_sha256"
+    asked = stored(
+        texts.select("chunk", F.inline("links")).groupBy("chunk", "pair").agg(F.count("*").alias("n_docs")), "chunk-pairs"
     )
+    counts = asked.groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
+    highest = F.max("n_docs").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))
+    counts = counts.withColumn("best", (F.col("n_docs") == highest).cast("long"))
+    answers = asked.select("chunk", "pair").join(counts, "pair")
+    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_add_up, RATED)

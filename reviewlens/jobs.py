@@ -25,8 +25,10 @@ from reviewlens.operators import (
     ratings,
     sampling,
     search,
+    sequences,
     sketches,
     text,
+    topics,
     trips,
     votes,
 )
@@ -710,6 +712,21 @@ def category_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.category_break_points(_reviews(spark, data_dir))
 
 
+def best_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's ten best-rated products, few ratings counting for little."""
+    return products.best_products_by_category(_reviews(spark, data_dir))
+
+
+def category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in which many customers move through categories."""
+    return sequences.category_sequences(_reviews(spark, data_dir))
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes that reviews speak about, with their leading words and mean rating."""
+    return topics.review_topics(_reviews(spark, data_dir))
+
+
 def settle_trip_month(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the month's settlement and, beside it, the trips set aside; return the stored settlement.
 

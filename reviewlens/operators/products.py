@@ -198,3 +198,63 @@ SELECT b.product_id, b.month, a.n_rated AS previous_n_rated, b.n_rated,
 FROM m a JOIN m b ON a.product_id = b.product_id AND b.month = a.month + INTERVAL 1 MONTH
 WHERE a.n_rated >= 10 AND b.n_rated >= 10 AND abs(round(b.avg_rating - a.avg_rating, 2)) > 0.5
 """
+
+
+def best_products_by_category(reviews: DataFrame, k: int = 10, imaginary: int = 20) -> DataFrame:
+    """The ``k`` best-rated products of each category, few ratings counting for little.
+
+    Every product starts with ``imaginary`` ratings at its category's mean, so
+    that a handful of five-star reviews cannot beat a long good record.
+    """
+    per_product = (
+        reviews.where("product_category is not null and product_id is not null and star_rating is not null")
+        .groupBy("product_category", "product_id", "product_title")
+        .agg(F.count("*").alias("n_rated"), F.sum("star_rating").alias("stars"))
+        .groupBy("product_category", "product_id")
+        .agg(F.max("product_title").alias("product_title"), F.sum("n_rated").alias("n_rated"), F.sum("stars").alias("stars"))
+    )
+    per_category = per_product.groupBy("product_category").agg(
+        F.sum("n_rated").cast("decimal(18,0)").alias("n_all"), F.sum("stars").cast("decimal(18,0)").alias("all_stars")
+    )
+    # Both sides of the quotient are whole numbers, so the score is rounded from its exact value.
+    above = F.col("stars") * F.col("n_all") + imaginary * F.col("all_stars")
+    below = F.col("n_all") * (F.col("n_rated") + imaginary)
+    scored = (
+        per_product.join(per_category, "product_category")
+        .withColumns({"above": above.cast("decimal(32,0)"), "below": below.cast("decimal(32,0)")})
+        .withColumn("score", F.expr("(20000 * above + below) div (2 * below)") / 10000)
+    )
+    best = Window.partitionBy("product_category").orderBy(F.desc("score"), F.desc("n_rated"), "product_id")
+    return (
+        scored.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select(
+            "product_category",
+            "rank",
+            "product_id",
+            "product_title",
+            "n_rated",
+            rounded_ratio(F.col("stars"), F.col("n_rated"), 2).alias("avg_rating"),
+            "score",
+        )
+    )
+
+
+BEST_PRODUCTS_BY_CATEGORY_DUCKDB = f"""
+WITH rated AS (
+    SELECT decode(product_category) AS product_category, decode(product_id) AS product_id,
+        max(decode(product_title)) AS product_title, count(*) AS n_rated, sum(star_rating) AS stars
+    FROM product_reviews
+    WHERE product_category IS NOT NULL AND product_id IS NOT NULL AND star_rating IS NOT NULL
+    GROUP BY ALL
+),
+categories AS (SELECT product_category, sum(n_rated) AS n_all, sum(stars) AS all_stars FROM rated GROUP BY ALL),
+scored AS (
+    SELECT *, {half_up("stars * n_all + 20 * all_stars", "n_all * (n_rated + 20)", 10000)} AS score
+    FROM rated JOIN categories USING (product_category)
+)
+SELECT product_category,
+    row_number() OVER (PARTITION BY product_category ORDER BY score DESC, n_rated DESC, product_id) AS rank,
+    product_id, product_title, n_rated, {half_up("stars", "n_rated", 100)} AS avg_rating, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -29,6 +29,7 @@ CASES = [
     (jobs.marketplace_overview, ratings.MARKETPLACE_OVERVIEW_DUCKDB),
     (jobs.top_products, products.TOP_PRODUCTS_DUCKDB),
     (jobs.product_rating_summary, products.PRODUCT_RATING_SUMMARY_DUCKDB),
+    (jobs.best_products_by_category, products.BEST_PRODUCTS_BY_CATEGORY_DUCKDB),
     (jobs.approx_top_products, products.APPROX_TOP_PRODUCTS_DUCKDB),
     (jobs.all_customer_review_counts, customers.ALL_CUSTOMER_REVIEW_COUNTS_DUCKDB),
     (jobs.reviews_per_customer, customers.REVIEWS_PER_CUSTOMER_DUCKDB),

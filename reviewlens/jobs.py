@@ -504,6 +504,11 @@ def paths_without_usable_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.paths_without_usable_copy(_landing(spark, data_dir))
 
 
+def column_storage_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each column takes in the landed review files."""
+    return landing.column_storage_sizes(_landing(spark, data_dir))
+
+
 def load_review_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review data set assembled from the landing area, stored and read back."""
     target = f"{run_dir(spark, 'load_review_dataset')}/reviews"

@@ -59,3 +59,19 @@ def test_topics_tell_themes_apart(spark):
     assert {r.avg_rating: set(r.words) for r in got} == {float(s): set(words) for s, words in themes.items()}
     assert sum(r.n_reviews for r in got) == 400
     assert review_topics(reviews.limit(0)).collect() == []
+
+
+def test_topics_look_at_every_review_with_a_known_word(spark):
+    """Made-up reviews that all use the same word tell no themes apart; other words are dealt whole."""
+    at = REVIEW_SCHEMA.fieldNames().index("review_body")
+    rows = [list(review(f"r{i}", i, "A")) for i in range(60)]
+    for i, row in enumerate(rows):
+        row[at - 1], row[at] = None, "Same"
+    reviews = spark.createDataFrame([tuple(row) for row in rows], REVIEW_SCHEMA)
+    assert review_topics(reviews).collect() == []
+    for i, row in enumerate(rows):
+        row[at] = f"Same, THE caf\u00e9{i % 20} x{i % 20} x{i % 20}" if i % 6 else None
+    reviews = spark.createDataFrame([tuple(row) for row in rows], REVIEW_SCHEMA)
+    got = review_topics(reviews, topics=3, top_words=40).collect()
+    assert len(got) == 3 and sum(r.n_reviews for r in got) == 50
+    assert {w for r in got for w in r.words} == {f"{word}{i}" for word in ("caf\u00e9", "x") for i in range(20) if any(j % 6 for j in range(i, 60, 20))}

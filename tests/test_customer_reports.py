@@ -7,7 +7,10 @@ import random
 import re
 import unicodedata
 from collections import defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlens import jobs
@@ -90,6 +93,30 @@ def test_suggestions_reach_rarely_reviewed_products(spark):
     assert hits / len(hidden) > 0.25
 
 
+def test_suggestions_equal_scoring_every_product(spark, monkeypatch):
+    """Made-up features, of a few strong and many weak products; one customer has reviewed all strong ones."""
+    monkeypatch.setattr(baskets, "STRONGEST", 8)
+    monkeypatch.setattr(baskets, "BLOCK", 32)
+    draw = np.random.default_rng(7)
+    tastes, products = draw.normal(size=(90, 4)), draw.normal(size=(300, 4)) * draw.pareto(2, (300, 1))
+    tastes[5] = 0
+    own = {(c, int(p)) for c in range(90) for p in draw.integers(0, 300, 6)}
+    own |= {(0, int(p)) for p in np.argsort(-np.linalg.norm(products, axis=1))[:8]}
+    factors = [
+        spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>")
+        for rows in (tastes, products)
+    ]
+    model = SimpleNamespace(userFactors=factors[0], itemFactors=factors[1])
+    got = defaultdict(dict)
+    for r in baskets._suggest(model, spark.createDataFrame(list(own), "customer int, product int"), 5).collect():
+        assert (r.customer, r.product) not in own and r.product not in got[r.customer]
+        got[r.customer][r.product] = r.score
+    scores = tastes @ products.T
+    for customer in range(90):
+        best = sorted((scores[customer, p] for p in range(300) if (customer, p) not in own), reverse=True)[:5]
+        assert sorted(got[customer].values(), reverse=True)[:5] == pytest.approx(best, rel=1e-4, abs=1e-6)
+
+
 def test_sample_accuracy_laws(spark, sf001):
     reviews = read_reviews(spark, f"{sf001}/product_reviews.parquet")
     got = sampling.sample_accuracy(reviews).collect()

@@ -7,6 +7,8 @@ on how many reviews hold these words and not on the size of the corpus.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from reviewlens.operators.quality import dedupe_reviews
 from reviewlens.session import hadoop_fs
 
 BUCKETS = 32
-# A word that most reviews hold is written by so many tasks.
-SLICES = 4
+# A bucket is written in slices of about so many words, and in this many at least, so that
+# neither a large corpus nor a word that most reviews hold makes a task large.
+SLICE_WORDS, LEAST_SLICES = 1 << 19, 4
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 # How soon repeats of a word stop counting, and how much long reviews are marked down.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -43,14 +46,18 @@ def write_review_index(reviews: DataFrame, path: str) -> None:
     spark = reviews.sparkSession
     sizes = texts.select(F.size("words").alias("n_words"))
     sizes.agg(F.count("*").alias("n_reviews"), F.avg("n_words").alias("avg_words")).write.parquet(f"{path}/totals")
+    totals = spark.read.parquet(f"{path}/totals").first()
+    n_words = totals["n_reviews"] * (totals["avg_words"] or 0)
+    slices = max(LEAST_SLICES, math.ceil(n_words / BUCKETS / SLICE_WORDS))
     about = ["review_id", "product_id", "star_rating", "n_words"]
     (
         texts.withColumn("n_words", F.size("words"))
         .select(*about, F.explode("words").alias("word"))
-        .withColumns({"bucket": _bucket(F.col("word")), "slice": F.pmod(F.xxhash64("review_id"), F.lit(SLICES))})
-        # The rows of a bucket and slice stay together, so counting them needs no further shuffle.
-        .repartition("bucket", "slice")
-        .groupBy("bucket", "slice", "word", *about)
+        .withColumn("bucket", _bucket(F.col("word")))
+        .withColumn("slice", (F.col("bucket") * slices + F.pmod(F.xxhash64("review_id"), F.lit(slices))).cast("int"))
+        # The rows of a slice stay together, so counting them needs no further shuffle.
+        .repartitionById(BUCKETS * slices, "slice")
+        .groupBy("slice", "bucket", "word", *about)
         .agg(F.count("*").alias("n_here"))
         .drop("slice")
         .sortWithinPartitions("bucket", "word")  # lets a search skip row groups without its words

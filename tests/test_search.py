@@ -7,7 +7,9 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlens.operators import search
 from reviewlens.operators.search import search_index, write_review_index
 from reviewlens.sources.parquet import REVIEW_SCHEMA
 from tests.edge_reviews import EDGE, full_row
@@ -72,6 +74,19 @@ def test_a_search_reads_only_the_buckets_of_its_words(spark, index):
     assert "PartitionFilters: [isnotnull(bucket" in files and "PushedFilters: [IsNotNull(word), EqualTo(word,screen)]" in files
 
 
+def test_more_words_are_written_in_more_slices(spark, scratch, monkeypatch):
+    """Made-up reviews that all hold one word, whose bucket no task writes whole."""
+    monkeypatch.setattr(search, "SLICE_WORDS", 10)
+    rows = [list(full_row(EDGE[0])) for _ in range(200)]
+    for i, row in enumerate(rows):
+        row[0], row[12], row[13] = f"R{i}", "same", " ".join(f"w{i}x{j}" for j in range(19))
+    write_review_index(spark.createDataFrame([tuple(row) for row in rows], REVIEW_SCHEMA), f"{scratch}/index")
+    stored = spark.read.parquet(f"{scratch}/index/words")
+    assert stored.count() == 200 * 20
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 50
+    assert search_index(spark, f"{scratch}/index", "same").count() == 200
+
+
 def test_an_unfinished_index_is_refused(spark, scratch):
     with pytest.raises(FileNotFoundError):
         search_index(spark, scratch, "screen")

@@ -45,7 +45,8 @@ def _vocabulary(texts: DataFrame, size: int) -> list[str]:
             listed = _words(batch["text"])
             found = listed.flatten().dictionary_encode()
             review = pc.list_parent_indices(listed).to_numpy().astype(np.int64)
-            once = np.unique(review * len(found.dictionary) + found.indices.to_numpy())
+            once = np.sort(review * len(found.dictionary) + found.indices.to_numpy())
+            once = once[np.diff(once, prepend=-1) > 0]
             n = np.bincount(once % max(len(found.dictionary), 1), minlength=len(found.dictionary))
             yield pa.record_batch({"word": found.dictionary, "n": pa.array(n, pa.int64())})
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def test_toxicity_of_odd_tables(spark):
     assert score_toxicity(docs.limit(0), labels).count() == 0
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_language_model_against_plain_counts(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 300)
     monkeypatch.setattr(language_model, "PART_NGRAMS", 50)
@@ -134,6 +135,13 @@ def test_word_order_beyond_pairs_counts(spark, scratch):
     assert score[11] < score[0] - 0.1
 
 
+def test_longer_ngrams_are_asked_for_only_if_their_pairs_occur_elsewhere():
+    block = language_model.Block(pa.array(["a b c d", "c d a"]), 4)
+    words, pairs = [5] * 7, [2, 2, 0, 0, 1]  # a b, b c, c d; c d, d a
+    triples, quadruples = [True, False, False], [False]
+    assert block.possible(np.array(words + pairs)).tolist() == triples + quadruples
+
+
 def test_language_model_on_odd_tables(spark):
     docs = with_clashing_columns(odd_documents(spark))
     rows = score_documents(docs).select("doc_id", "n_words", F.isnan("log_score").alias("nan")).collect()
